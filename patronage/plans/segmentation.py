@@ -15,6 +15,7 @@ from patronage.operators.customers import DEFAULT_AS_OF, rfm_metrics
 from patronage.operators.positions import ordinal_rank
 from patronage.operators.quantiles import bin_from_edges, global_edges
 from patronage.operators.segments import load_rules, score_rfm, segment_stats
+from patronage.plans.sql_fragments import COMPLETE_SQL
 from patronage.sources.tables import read_invoice_lines, read_segment_rules
 
 SEGMENT_COLUMNS = [
@@ -77,12 +78,10 @@ def segment_members_job(spark: SparkSession, data_dir: str, segment: str = "cant
 
 # DuckDB reference of the flagship: exact quantile edges, rank-based frequency bins,
 # and the rules table matched in full.
-RFM_METRICS_SQL = """
+RFM_METRICS_SQL = f"""
 WITH kept AS (
   SELECT * FROM invoice_lines
-  WHERE invoice IS NOT NULL AND stock_code IS NOT NULL AND description IS NOT NULL
-    AND quantity IS NOT NULL AND invoice_date IS NOT NULL AND price IS NOT NULL
-    AND customer_id IS NOT NULL AND country IS NOT NULL AND NOT isnan(price)
+  WHERE {COMPLETE_SQL}
     AND NOT contains(invoice, 'C')
 ), agg AS (
   SELECT customer_id, max(invoice_date) AS last_date, count(DISTINCT invoice) AS frequency,

@@ -78,26 +78,34 @@ def segment_members_job(spark: SparkSession, data_dir: str, segment: str = "cant
 
 # DuckDB reference of the flagship: exact quantile edges, rank-based frequency bins,
 # and the rules table matched in full.
-RFM_METRICS_SQL = f"""
+
+
+def rfm_metrics_sql(as_of: str = DEFAULT_AS_OF, before: str | None = None) -> str:
+    """RFM metrics at ``as_of`` over lines dated before ``before`` (all lines when None)."""
+    cutoff = f"AND invoice_date < TIMESTAMP '{before}'" if before else ""
+    return f"""
 WITH kept AS (
   SELECT * FROM invoice_lines
   WHERE {COMPLETE_SQL}
-    AND NOT contains(invoice, 'C')
+    AND NOT contains(invoice, 'C') {cutoff}
 ), agg AS (
   SELECT customer_id, max(invoice_date) AS last_date, count(DISTINCT invoice) AS frequency,
          CAST(sum(TRY_CAST(quantity * price AS DECIMAL(18,6))) AS DOUBLE) AS monetary
   FROM kept GROUP BY customer_id
 )
 SELECT customer_id,
-       CAST(floor((epoch_us(TIMESTAMP '2023-12-10 00:00:00') - epoch_us(last_date)) / 86400000000.0) AS BIGINT) AS recency,
+       CAST(floor((epoch_us(TIMESTAMP '{as_of}') - epoch_us(last_date)) / 86400000000.0) AS BIGINT) AS recency,
        CAST(frequency AS BIGINT) AS frequency, monetary
 FROM agg WHERE monetary > 0
 """
 
-RFM_SEGMENTATION_SQL = (
-    "WITH m AS ("
-    + RFM_METRICS_SQL
-    + """),
+
+def rfm_segmentation_sql(as_of: str = DEFAULT_AS_OF, before: str | None = None) -> str:
+    """The scored and named customers at ``as_of``."""
+    return (
+        "WITH m AS ("
+        + rfm_metrics_sql(as_of, before)
+        + """),
 e AS (
   SELECT quantile_cont(recency, [0.2, 0.4, 0.6, 0.8]) AS re,
          quantile_cont(monetary, [0.2, 0.4, 0.6, 0.8]) AS me, count(*) AS n FROM m
@@ -120,4 +128,38 @@ SELECT c.customer_id, c.recency, c.frequency, c.monetary, c.recency_score, c.fre
         ORDER BY s.rule_order LIMIT 1) AS segment
 FROM coded c
 """
-)
+    )
+
+
+RFM_METRICS_SQL = rfm_metrics_sql()
+RFM_SEGMENTATION_SQL = rfm_segmentation_sql()
+
+FREQUENCY_RANK_SQL = f"""
+SELECT customer_id, frequency,
+       CAST(row_number() OVER (ORDER BY frequency, customer_id) AS BIGINT) AS frequency_rank
+FROM ({RFM_METRICS_SQL})
+"""
+
+SPEND_DECILES_SQL = f"""
+WITH m AS ({RFM_METRICS_SQL}),
+e AS (SELECT quantile_cont(monetary, [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]) AS q FROM m)
+SELECT customer_id, monetary,
+       CAST(1 + len(list_filter(e.q, lambda x: x < monetary)) AS INTEGER) AS decile
+FROM m, e
+"""
+
+RFM_SEGMENT_STATS_SQL = f"""
+SELECT segment, CAST(count(*) AS BIGINT) AS customers, avg(recency) AS recency_mean,
+       avg(frequency) AS frequency_mean, avg(monetary) AS monetary_mean
+FROM ({RFM_SEGMENTATION_SQL}) GROUP BY segment
+"""
+
+SEGMENT_MEMBERS_SQL = f"""
+SELECT customer_id FROM ({RFM_SEGMENTATION_SQL}) WHERE segment = 'cant_loose'
+"""
+
+CLEAN_INVOICE_LINES_SQL = f"""
+SELECT invoice, stock_code, description, quantity, invoice_date, price, customer_id, country,
+       quantity * price AS total_price
+FROM invoice_lines WHERE {COMPLETE_SQL} AND NOT contains(invoice, 'C')
+"""

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.functions.lines import nan_to_null
+from patronage.functions.lines import nan_to_null, ts_literal
+from patronage.operators.upsert import CustomerMetricsStore
+from patronage.plans.sql_fragments import COMPLETE_SQL
 from patronage.session import checkpoint_root, work_dir
 from patronage.sources import workbook
-from patronage.sources.tables import INVOICE_LINE_SCHEMA, conform, read_sheet_rows, table_path
+from patronage.sources.tables import INVOICE_LINE_SCHEMA, conform, read_invoice_lines, read_sheet_rows, table_path
 
 
 def _parsed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -59,3 +61,30 @@ def line_table_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = spark.read.parquet(table_path(data_dir, "invoice_lines"))
     out = load_line_table(raw, work_dir(spark, "line-table"))
     return out.select(*[f.name for f in LINES_TABLE_SCHEMA.fields], "invoice_month")
+
+
+# Lines loaded before this time form the stored table; later lines are the new batch.
+UPSERT_CUTOFF = "2023-10-01 00:00:00"
+
+
+def customer_metrics_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the stored customer metrics from lines loaded before October 2023, then merge the
+    later lines into it as one batch (applied twice to show that a repeat changes nothing)."""
+    lines = read_invoice_lines(spark, data_dir)
+    store = CustomerMetricsStore(spark, work_dir(spark, "customer-metrics"))
+    cutoff = ts_literal(UPSERT_CUTOFF)
+    store.apply(lines.filter(F.col("loaded_at") < cutoff), "loaded-before-2023-10-01")
+    batch = lines.filter(F.col("loaded_at") >= cutoff)
+    store.apply(batch, "loaded-from-2023-10-01")
+    store.apply(batch, "loaded-from-2023-10-01")
+    return store.metrics()
+
+
+CUSTOMER_METRICS_UPSERT_SQL = """
+SELECT customer_id, min(invoice_date) AS first_invoice_date, max(invoice_date) AS last_invoice_date,
+       CAST(count(DISTINCT invoice) AS BIGINT) AS frequency,
+       CAST(sum(TRY_CAST(quantity * price AS DECIMAL(18,6))) AS DOUBLE) AS monetary
+FROM invoice_lines
+WHERE {complete} AND NOT contains(invoice, 'C')
+GROUP BY customer_id
+""".format(complete=COMPLETE_SQL)

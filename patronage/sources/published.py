@@ -28,15 +28,28 @@ def publish_table(df: DataFrame, root: str, name: str) -> str:
     base = f"{root.rstrip('/')}/{name}"
     version = f"{base}/v-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(version)
+    switch_pointer(spark, base, version)
+    return version
+
+
+def switch_pointer(spark: SparkSession, base: str, text: str) -> None:
+    """Replace the ``_CURRENT`` marker of ``base`` with ``text``: written aside, then renamed in."""
     staged_pointer = f"{base}/_pointer-{uuid.uuid4().hex}"
-    write_text(spark, staged_pointer, version)
+    write_text(spark, staged_pointer, text)
     pointer = f"{base}/{POINTER}"
     if path_exists(spark, pointer):
-        # The pointer is this library's own small marker file, replaced by the new one.
+        # The marker is this library's own small file, replaced by the new one.
         delete_own(spark, pointer)
     if not rename(spark, staged_pointer, pointer):
-        raise OSError(f"could not switch {name} to its new version")
-    return version
+        raise OSError(f"could not switch {base} to its new version")
+
+
+def current_pointer(spark: SparkSession, base: str) -> str | None:
+    """Text of the ``_CURRENT`` marker of ``base``, or None before the first switch."""
+    pointer = f"{base}/{POINTER}"
+    if not path_exists(spark, pointer):
+        return None
+    return read_text(spark, pointer).strip()
 
 
 def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -11,6 +11,7 @@ from patronage.plans.sql_fragments import COMPLETE_SQL, nan_sql
 from patronage.sources.tables import INVOICE_LINE_SCHEMA, SOURCE_COLUMNS, read_invoice_lines
 
 NUMERIC_COLUMNS = ["quantity", "price", "customer_id"]
+PROFILE_QUANTILES_FOR_APPROX = [0.0, 0.05, 0.5, 0.95, 0.99, 1.0]
 # Load order: arrival time, then every source field, so the order is total up to equal rows.
 LOAD_ORDER = ["loaded_at", *SOURCE_COLUMNS]
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from patronage.operators.cleaning import scoring_lines
 from patronage.operators.customers import DEFAULT_AS_OF, rfm_metrics
+from patronage.operators.group_metrics import group_metrics
 from patronage.operators.positions import ordinal_rank
 from patronage.operators.quantiles import bin_from_edges, global_edges
 from patronage.operators.segments import load_rules, score_rfm, segment_stats
@@ -70,6 +71,32 @@ def rfm_segment_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return segment_stats(rfm_segmentation_job(spark, data_dir))
 
 
+def custom_group_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer, reducers chosen per column: first-to-last purchase span in days, distinct
+    invoices, total and approximate median line value, and the number of distinct products.
+
+    Every reducer here keeps bounded memory per group, so a customer holding a large share
+    of all lines is still combined map-side across tasks."""
+
+    def median(c):
+        return F.percentile_approx(c, 0.5, 10_000)
+
+    def span_days(c):
+        return F.datediff(F.max(c), F.min(c))
+
+    lines = scoring_lines(read_invoice_lines(spark, data_dir))
+    return group_metrics(
+        lines,
+        ["customer_id"],
+        {
+            "invoice_date": [span_days],
+            "invoice": ["count_distinct"],
+            "total_price": ["sum", median],
+            "stock_code": [lambda c: F.approx_count_distinct(c)],
+        },
+    )
+
+
 def segment_members_job(spark: SparkSession, data_dir: str, segment: str = "cant_loose") -> DataFrame:
     """Customer ids of one named segment."""
     segmented = rfm_segmentation_job(spark, data_dir)

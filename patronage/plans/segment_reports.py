@@ -16,6 +16,7 @@ from patronage.operators.positions import with_positions
 from patronage.operators.segments import load_rules, rfm_code, score_rfm_by, segment_label
 from patronage.plans.lifetime import summary_of
 from patronage.plans.segmentation import rfm_segmentation_sql, segment_customers
+from patronage.plans.sql_fragments import COMPLETE_SQL
 from patronage.session import checkpoint_root
 from patronage.sources.exports import read_id_list, write_id_list
 from patronage.sources.tables import read_invoice_lines, read_model_params, read_segment_rules
@@ -225,6 +226,27 @@ def segment_value_crosstab_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def segment_top_products(lines: DataFrame, segmented: DataFrame, n: int = 5) -> DataFrame:
+    """The ``n`` descriptions with the most kept lines among each segment's customers.
+
+    Lines are first reduced to (customer, description) counts, so a customer with a
+    very large share of all lines reaches the join as a bounded number of rows.
+    """
+    per_customer = scoring_lines(lines).groupBy("customer_id", "description").agg(F.count(F.lit(1)).alias("_lines"))
+    members = segmented.select("customer_id", "segment")
+    joined = per_customer.join(members, "customer_id")
+    counts = joined.groupBy("segment", "description").agg(
+        F.sum("_lines").alias("lines"), F.count(F.lit(1)).alias("customers")
+    )
+    top = scoring.top_per_group(counts, ["segment"], "lines", n, tie_break="description")
+    return top.select("segment", "rank", "description", "lines", "customers")
+
+
+def segment_top_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five products each RFM segment buys most, by kept lines, with how many of its customers bought them."""
+    return segment_top_products(read_invoice_lines(spark, data_dir), _segmented(spark, data_dir))
+
+
 # --------------------------------------------------------------------------- exports
 
 
@@ -311,6 +333,21 @@ SELECT CAST(row_number() OVER (ORDER BY customer_id) - 1 AS BIGINT) AS position,
 FROM ({_SEG}) WHERE segment = 'loyal_customers'
 """
 
+SEGMENT_TOP_PRODUCTS_SQL = f"""
+WITH s AS ({_SEG}),
+k AS (
+  SELECT customer_id, description FROM invoice_lines
+  WHERE {COMPLETE_SQL} AND NOT contains(invoice, 'C')
+),
+c AS (
+  SELECT s.segment, k.description, CAST(count(*) AS BIGINT) AS lines,
+         CAST(count(DISTINCT k.customer_id) AS BIGINT) AS customers
+  FROM k JOIN s ON k.customer_id = s.customer_id GROUP BY ALL
+),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY segment ORDER BY lines DESC, description) AS INTEGER) AS rank FROM c)
+SELECT segment, rank, description, lines, customers FROM r WHERE rank <= 5
+"""
+
 SEGMENT_EXPORTS_SQL = f"""
 SELECT segment, CAST(row_number() OVER (PARTITION BY segment ORDER BY customer_id) - 1 AS BIGINT) AS position,
        customer_id

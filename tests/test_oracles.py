@@ -22,6 +22,7 @@ CASES = [
     (segment_reports, "segment_migration"),
     (segment_reports, "loyal_customer_export"),
     (segment_reports, "segment_exports"),
+    (segment_reports, "segment_top_products"),
     (lifetime, "outlier_fences"),
     (lifetime, "capped_lines"),
     (lifetime, "lifetime_summary"),

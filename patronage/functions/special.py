@@ -63,3 +63,14 @@ def digamma(z: Column) -> Column:
     for i in range(1, _SHIFT):
         shift = shift + F.lit(1.0) / (z + F.lit(float(i)))
     return asym - shift
+
+
+def digamma_value(z: float) -> float:
+    """psi(z) for one positive number, by the same recurrence and series."""
+    shift = 0.0
+    while z < _SHIFT:
+        shift += 1.0 / z
+        z += 1.0
+    inv2 = 1.0 / (z * z)
+    series = inv2 * (-1 / 12 + inv2 * (1 / 120 + inv2 * (-1 / 252 + inv2 * (1 / 240 + inv2 * (-1 / 132 + inv2 * (691 / 32760 - inv2 / 12))))))
+    return math.log(z) - 0.5 / z + series - shift

@@ -25,7 +25,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronage.functions.special import digamma, log_gamma
+from patronage.functions.special import digamma, digamma_value, log_gamma
 from patronage.operators.positions import BROADCAST_ROW_LIMIT, join_small
 from patronage.session import checkpoint_root
 
@@ -64,15 +64,12 @@ def _bgnbd_stages() -> list[dict[str, Column]]:
             "_bx1": F.when(pos, c("b") + c("x") - 1),
         },
         {
-            "_base": log_gamma(c("_rx")) - log_gamma(c("r")) + c("r") * F.log(c("alpha"))
-            + log_gamma(c("_ab")) + log_gamma(c("_bx")) - log_gamma(c("b")) - log_gamma(c("_abx")),
+            "_base": log_gamma(c("_rx")) - c("_lg_r") + c("r") * F.log(c("alpha"))
+            + c("_lg_ab") + log_gamma(c("_bx")) - c("_lg_b") - log_gamma(c("_abx")),
             "_l1": -c("_rx") * c("_ln_aT"),
             "_l2": F.when(pos, F.log(c("a")) - F.log(c("_bx1")) - c("_rx") * c("_ln_atx")),
             "_psi_rx": digamma(c("_rx")),
-            "_psi_r": digamma(c("r")),
-            "_psi_ab": digamma(c("_ab")),
             "_psi_bx": digamma(c("_bx")),
-            "_psi_b": digamma(c("b")),
             "_psi_abx": digamma(c("_abx")),
         },
         {"_top": F.when(pos, F.greatest(c("_l1"), c("_l2"))).otherwise(c("_l1"))},
@@ -86,12 +83,12 @@ def _bgnbd_stages() -> list[dict[str, Column]]:
         },
         {
             "_ll": c("_base") + c("_lse"),
-            "_d0": c("_psi_rx") - c("_psi_r") + F.log(c("alpha")) - c("_w1") * c("_ln_aT")
+            "_d0": c("_psi_rx") - c("_psi_r_") + F.log(c("alpha")) - c("_w1") * c("_ln_aT")
             - c("_w2") * F.coalesce(c("_ln_atx"), F.lit(0.0)),
             "_d1": c("r") / c("alpha") - c("_w1") * c("_rx") / (c("alpha") + c("T"))
             - c("_w2") * F.when(pos, c("_rx") / (c("alpha") + c("t_x"))).otherwise(F.lit(0.0)),
-            "_d2": c("_psi_ab") - c("_psi_abx") + c("_w2") / c("a"),
-            "_d3": c("_psi_ab") + c("_psi_bx") - c("_psi_b") - c("_psi_abx")
+            "_d2": c("_psi_ab_") - c("_psi_abx") + c("_w2") / c("a"),
+            "_d3": c("_psi_ab_") + c("_psi_bx") - c("_psi_b_") - c("_psi_abx")
             - c("_w2") * F.when(pos, F.lit(1.0) / c("_bx1")).otherwise(F.lit(0.0)),
         },
     ]
@@ -103,26 +100,38 @@ def _gamma_gamma_stages() -> list[dict[str, Column]]:
     return [
         {"_px": c("p") * c("x"), "_pxq": c("p") * c("x") + c("q"), "_ln_gxm": F.log(c("gamma") + c("x") * c("m"))},
         {
-            "_ll": log_gamma(c("_pxq")) - log_gamma(c("_px")) - log_gamma(c("q")) + c("q") * F.log(c("gamma"))
+            "_ll": log_gamma(c("_pxq")) - log_gamma(c("_px")) - c("_lg_q") + c("q") * F.log(c("gamma"))
             + (c("_px") - 1) * F.log(c("m")) + c("_px") * F.log(c("x")) - c("_pxq") * c("_ln_gxm"),
             "_psi_pxq": digamma(c("_pxq")),
             "_psi_px": digamma(c("_px")),
-            "_psi_q": digamma(c("q")),
         },
         {
             "_d0": c("x") * (c("_psi_pxq") - c("_psi_px") + F.log(c("m")) + F.log(c("x")) - c("_ln_gxm")),
-            "_d1": c("_psi_pxq") - c("_psi_q") + F.log(c("gamma")) - c("_ln_gxm"),
+            "_d1": c("_psi_pxq") - c("_psi_q_") + F.log(c("gamma")) - c("_ln_gxm"),
             "_d2": c("q") / c("gamma") - c("_pxq") / (c("gamma") + c("x") * c("m")),
         },
     ]
 
 
+def _bgnbd_param_terms(theta: Sequence[float]) -> dict[str, float]:
+    r, _alpha, a, b = theta
+    return {
+        "_lg_r": math.lgamma(r), "_lg_b": math.lgamma(b), "_lg_ab": math.lgamma(a + b),
+        "_psi_r_": digamma_value(r), "_psi_b_": digamma_value(b), "_psi_ab_": digamma_value(a + b),
+    }
+
+
+def _gamma_gamma_param_terms(theta: Sequence[float]) -> dict[str, float]:
+    return {"_lg_q": math.lgamma(theta[1]), "_psi_q_": digamma_value(theta[1])}
+
+
 @dataclass
 class _Model:
     names: list[str]
     inputs: list[str]
     stages: object
     penalty: float
+    param_terms: object = None
     _built: list | None = None
     _aggs: list | None = None
 
@@ -177,9 +186,11 @@ def _evaluate(data: DataFrame, model: _Model, trials: dict) -> dict:
     rows = []
     for key, vecs in trials.items():
         for k, phi in enumerate(vecs):
-            theta = np.exp(np.clip(phi, -50, 50))
-            rows.append((key, k, *[float(t) for t in theta]))
-    cand = spark.createDataFrame(rows, ["_fit", "_k", *model.names])
+            theta = [float(t) for t in np.exp(np.clip(phi, -50, 50))]
+            extra = model.param_terms(theta) if model.param_terms else {}
+            rows.append((key, k, *theta, *extra.values()))
+    extra_names = list(model.param_terms([1.0] * len(model.names))) if model.param_terms else []
+    cand = spark.createDataFrame(rows, ["_fit", "_k", *model.names, *extra_names])
     # The trial table has (fits x trials) rows, known here without a job.
     cand = F.broadcast(cand) if len(rows) <= BROADCAST_ROW_LIMIT else cand
     sums = model.apply(data.join(cand, "_fit")).groupBy("_fit", "_k").agg(*model.aggregates())
@@ -282,6 +293,13 @@ def _fit_keys(df: DataFrame, by: Sequence[str]) -> Column:
     return F.concat_ws("\u0001", *[F.coalesce(F.col(c).cast("string"), F.lit("\u0000")) for c in by])
 
 
+def _spread(df: DataFrame) -> DataFrame:
+    """Spread the (small) fitting table over all cores: every optimiser step is CPU-heavy per row."""
+    spark = df.sparkSession
+    n = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartition(n)
+
+
 def purchase_model_data(summary: DataFrame, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
     """Weighted groups of identical (x, t_x, T) per fit, times scaled by the fit's largest tenure."""
     by = list(by)
@@ -295,9 +313,10 @@ def purchase_model_data(summary: DataFrame, by: Sequence[str] = (), weight: str
     ).filter(F.col("_w0") > 0)
     scale = base.groupBy("_fit").agg(F.max("T").alias("_scale"))
     scaled = join_small(base, scale, ["_fit"])
-    return scaled.groupBy("_fit", "_scale", "x", "t_x", "T").agg(F.sum("_w0").alias("_w")).select(
+    grouped = scaled.groupBy("_fit", "_scale", "x", "t_x", "T").agg(F.sum("_w0").alias("_w")).select(
         "_fit", "_scale", "x", (F.col("t_x") / F.col("_scale")).alias("t_x"), (F.col("T") / F.col("_scale")).alias("T"), "_w"
     )
+    return _spread(grouped)
 
 
 def spend_model_data(summary: DataFrame, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
@@ -308,7 +327,7 @@ def spend_model_data(summary: DataFrame, by: Sequence[str] = (), weight: str | N
         F.col("monetary").cast("double").alias("m"),
         (F.col(weight).cast("double") if weight else F.lit(1.0)).alias("_w0"),
     ).filter(F.col("_w0") > 0)
-    return base.groupBy("_fit", "x", "m").agg(F.sum("_w0").alias("_w"))
+    return _spread(base.groupBy("_fit", "x", "m").agg(F.sum("_w0").alias("_w")))
 
 
 def _validate_purchase_inputs(summary: DataFrame) -> None:
@@ -335,7 +354,7 @@ def fit_purchase_models(
     data = purchase_model_data(summary, by, weight).checkpoint(eager=True)
     keys_df = data.select("_fit", "_scale").distinct()
     scales = {r["_fit"]: r["_scale"] for r in keys_df.collect()}
-    model = _Model(PURCHASE_MODEL, ["x", "t_x", "T"], _bgnbd_stages, penalty)
+    model = _Model(PURCHASE_MODEL, ["x", "t_x", "T"], _bgnbd_stages, penalty, _bgnbd_param_terms)
     state = _search(data, model, list(scales))
     out = []
     for key, s in state.items():
@@ -365,7 +384,7 @@ def fit_spend_models(
         raise ValueError("spend model inputs need monetary > 0 and frequency > 0")
     data = spend_model_data(summary, by, weight).checkpoint(eager=True)
     keys = [r["_fit"] for r in data.select("_fit").distinct().collect()]
-    model = _Model(SPEND_MODEL, ["x", "m"], _gamma_gamma_stages, penalty)
+    model = _Model(SPEND_MODEL, ["x", "m"], _gamma_gamma_stages, penalty, _gamma_gamma_param_terms)
     state = _search(data, model, keys)
     out = []
     for key, s in state.items():
@@ -403,7 +422,9 @@ def fit_spend_model(summary: DataFrame, *, penalty: float = SPEND_PENALTY) -> di
 
 
 def _objective(data: DataFrame, model: _Model, theta: Sequence[float]) -> float:
-    rows = data.withColumns({n: F.lit(float(t)) for n, t in zip(model.names, theta)})
+    values = dict(zip(model.names, theta))
+    values.update(model.param_terms(list(theta)) if model.param_terms else {})
+    rows = data.withColumns({n: F.lit(float(v)) for n, v in values.items()})
     s = model.apply(rows).agg(F.sum(F.col("_w") * F.col("_ll")), F.sum("_w")).collect()[0]
     return -s[0] / s[1] + model.penalty * sum(t * t for t in theta)
 
@@ -412,12 +433,12 @@ def purchase_objective(summary: DataFrame, r: float, alpha: float, a: float, b:
     """The penalised objective of given (unscaled) purchase parameters, in scaled time."""
     data = purchase_model_data(summary)
     scale = data.agg(F.max("_scale")).collect()[0][0]
-    model = _Model(PURCHASE_MODEL, ["x", "t_x", "T"], _bgnbd_stages, penalty)
+    model = _Model(PURCHASE_MODEL, ["x", "t_x", "T"], _bgnbd_stages, penalty, _bgnbd_param_terms)
     return _objective(data, model, [r, alpha / scale, a, b])
 
 
 def spend_objective(summary: DataFrame, p: float, q: float, gamma: float, penalty: float = SPEND_PENALTY) -> float:
     """The penalised objective of given spend parameters."""
     data = spend_model_data(summary)
-    model = _Model(SPEND_MODEL, ["x", "m"], _gamma_gamma_stages, penalty)
+    model = _Model(SPEND_MODEL, ["x", "m"], _gamma_gamma_stages, penalty, _gamma_gamma_param_terms)
     return _objective(data, model, [p, q, gamma])

@@ -4,10 +4,15 @@ The customer table never leaves the executors.  It is first reduced to
 weighted groups of identical model inputs and materialised; every optimiser
 step is then one Spark aggregation that returns, for a handful of candidate
 parameter vectors, the objective and its analytic gradient.  Only these few
-numbers reach the driver, where a quasi-Newton (BFGS) search over the log of
-the parameters picks the next candidates.  Many independent fits (one per
-country, one per bootstrap replicate) run side by side: each aggregation is
-grouped by fit, and every fit keeps its own search state.
+numbers reach the driver, where a safeguarded Newton search over the log of
+the parameters picks the next candidates.  The same aggregation also returns
+the gradient at points a tiny offset away from the larger line-search
+candidates, so the Hessian at the accepted point comes from differences of
+analytic gradients without another pass over the data: a fit takes a handful
+of Spark jobs instead of the twenty-odd of a quasi-Newton search.  Many
+independent fits (one per country, one per bootstrap replicate) run side by
+side: each aggregation is grouped by fit, and every fit keeps its own search
+state.
 
 Objective: -mean(ll) + penalty * sum(theta^2), mean weighted by group counts.
 Purchase model times are divided by the largest tenure before fitting and
@@ -32,7 +37,13 @@ from patronage.session import checkpoint_root
 PURCHASE_PENALTY = 0.001
 SPEND_PENALTY = 0.01
 START = 0.1
-_STEPS = [4.0, 2.0, 1.0, 0.5, 0.25, 0.1, 0.03, 0.01, 3e-3, 1e-3, 1e-4, 1e-5, 1e-6]
+# Line-search step lengths along the Newton direction, tried in this order.
+_STEPS = [1.0, 0.5, 0.25, 0.1, 0.03, 0.01, 3e-3, 1e-3, 1e-4, 1e-5, 1e-6]
+# The first _PROBED candidates also carry Hessian probes _PROBE away in each log-parameter.
+_PROBED = 3
+_PROBE = 1e-5
+# Largest change of one log-parameter in one step (a factor of e^2).
+_MAX_MOVE = 2.0
 _MAX_ITER = 1000
 _GTOL = 1e-9
 
@@ -171,9 +182,8 @@ class _Search:
     iterations: int = 0
     done: bool = False
     converged: bool = False
-    scaled: bool = False
     reason: str = ""
-    trials: list = field(default_factory=list)
+    trials: tuple = ()
 
 
 def _evaluate(data: DataFrame, model: _Model, trials: dict) -> dict:
@@ -210,18 +220,61 @@ def _evaluate(data: DataFrame, model: _Model, trials: dict) -> dict:
     return out
 
 
+def _probes(phi: np.ndarray) -> list[np.ndarray]:
+    return [phi + _PROBE * e for e in np.eye(len(phi))]
+
+
+def _probed_hessian(g: np.ndarray, probes: Sequence) -> np.ndarray | None:
+    """Symmetrised forward differences of the analytic gradient; None when a probe failed."""
+    if any(res is None or res[1] is None for res in probes):
+        return None
+    h = np.array([(res[1] - g) / _PROBE for res in probes])
+    return 0.5 * (h + h.T)
+
+
+def _newton_direction(h: np.ndarray | None, g: np.ndarray) -> np.ndarray:
+    """-H^-1 g with the eigenvalues of H replaced by their absolute values (bounded away from
+    zero), so the direction always descends; steepest descent without a usable H."""
+    if h is None or not np.all(np.isfinite(h)):
+        d = -g
+    else:
+        w, v = np.linalg.eigh(h)
+        top = float(np.max(np.abs(w)))
+        if not top > 0:
+            d = -g
+        else:
+            d = -(v @ ((v.T @ g) / np.maximum(np.abs(w), 1e-8 * top)))
+    move = float(np.max(np.abs(d)))
+    return d * (_MAX_MOVE / move) if move > _MAX_MOVE else d
+
+
+def _bfgs_update(h: np.ndarray | None, sk: np.ndarray, yk: np.ndarray) -> np.ndarray | None:
+    """Quasi-Newton update of the Hessian estimate, for steps too short to carry probes."""
+    sy = float(sk @ yk)
+    if sy <= 1e-18:
+        return h
+    if h is None:
+        return np.eye(len(sk)) * float(yk @ yk) / sy
+    hs = h @ sk
+    shs = float(sk @ hs)
+    if shs <= 0:
+        return np.eye(len(sk)) * float(yk @ yk) / sy
+    return h + np.outer(yk, yk) / sy - np.outer(hs, hs) / shs
+
+
 def _search(data: DataFrame, model: _Model, keys: Sequence, start: Sequence[float] | None = None) -> dict[object, _Search]:
-    """BFGS over log-parameters for every fit key at once."""
+    """Newton search over log-parameters for every fit key at once, one Spark job per step."""
     n = len(model.names)
     phi0 = np.log(np.asarray(start if start is not None else [START] * n, dtype="float64"))
     state = {key: _Search(phi=phi0.copy()) for key in keys}
-    first = _evaluate(data, model, {key: [phi0] for key in keys})
+    first = _evaluate(data, model, {key: [phi0, *_probes(phi0)] for key in keys})
     for key, s in state.items():
-        res = first[key][0]
-        if res is None or res[1] is None:
+        res = first[key]
+        if res[0] is None or res[0][1] is None:
             s.done, s.reason = True, "objective not finite at the starting point"
             continue
-        s.f, s.g, s.h = res[0], res[1], np.eye(n)
+        s.f, s.g = res[0]
+        s.h = _probed_hessian(s.g, res[1:])
     for _ in range(_MAX_ITER):
         active = [key for key, s in state.items() if not s.done]
         if not active:
@@ -229,53 +282,44 @@ def _search(data: DataFrame, model: _Model, keys: Sequence, start: Sequence[floa
         trials = {}
         for key in active:
             s = state[key]
-            d = -s.h @ s.g
-            if float(d @ s.g) >= 0:
-                s.h = np.eye(n)
-                d = -s.g
-            if not s.scaled:
-                d = d / max(1.0, float(np.max(np.abs(d))))
-            s.trials = [(step, s.phi + step * d, d) for step in _STEPS]
-            trials[key] = [t[1] for t in s.trials]
+            d = _newton_direction(s.h, s.g)
+            points = [s.phi + step * d for step in _STEPS]
+            trials[key] = points + [p for point in points[:_PROBED] for p in _probes(point)]
+            s.trials = (d, points)
         results = _evaluate(data, model, trials)
         for key in active:
             s = state[key]
             s.iterations += 1
-            slope = float(s.trials[0][2] @ s.g)
+            d, points = s.trials
+            res = results[key]
+            slope = float(d @ s.g)
             chosen = None
-            for (step, phi, _d), res in zip(s.trials, results[key]):
-                if res is None or res[1] is None:
-                    continue
-                if res[0] <= s.f + 1e-4 * step * slope:
-                    chosen = (step, phi, res)
+            for i, step in enumerate(_STEPS):
+                if res[i] is not None and res[i][1] is not None and res[i][0] <= s.f + 1e-4 * step * slope:
+                    chosen = i
                     break
+            gmax = float(np.max(np.abs(s.g)))
             if chosen is None:
-                finite = [res[0] for res in results[key] if res is not None and res[1] is not None]
-                if float(np.max(np.abs(s.g))) < 1e-6 or (finite and min(finite) >= s.f - 1e-15 * (1 + abs(s.f))):
-                    if float(np.max(np.abs(s.g))) < 1e-5:
-                        s.done, s.converged = True, True
-                        continue
-                if not np.allclose(s.h, np.eye(n)):
-                    s.h = np.eye(n)
-                    continue
-                s.done, s.reason = True, "no step decreases the objective"
+                finite = [r[0] for r in res[: len(_STEPS)] if r is not None and r[1] is not None]
+                if gmax < 1e-5 and (gmax < 1e-6 or (finite and min(finite) >= s.f - 1e-15 * (1 + abs(s.f)))):
+                    s.done, s.converged = True, True
+                elif s.h is not None:
+                    s.h = None
+                else:
+                    s.done, s.reason = True, "no step decreases the objective"
                 continue
-            step, phi, (f_new, g_new) = chosen
-            sk = phi - s.phi
-            yk = g_new - s.g
-            sy = float(sk @ yk)
-            if sy > 1e-18:
-                if not s.scaled:
-                    s.h = np.eye(n) * sy / float(yk @ yk)
-                    s.scaled = True
-                rho = 1.0 / sy
-                eye = np.eye(n)
-                s.h = (eye - rho * np.outer(sk, yk)) @ s.h @ (eye - rho * np.outer(yk, sk)) + rho * np.outer(sk, sk)
+            f_new, g_new = res[chosen]
+            sk = points[chosen] - s.phi
+            h = None
+            if chosen < _PROBED:
+                base = len(_STEPS) + chosen * n
+                h = _probed_hessian(g_new, res[base : base + n])
+            s.h = h if h is not None else _bfgs_update(s.h, sk, g_new - s.g)
             f_old = s.f
-            s.phi, s.f, s.g = phi, f_new, g_new
-            if float(np.max(np.abs(g_new))) < _GTOL or (
-                abs(f_old - f_new) <= 1e-15 * (1 + abs(f_new)) and float(np.max(np.abs(sk))) < 1e-10
-                and float(np.max(np.abs(g_new))) < 1e-5
+            s.phi, s.f, s.g = points[chosen], f_new, g_new
+            gmax = float(np.max(np.abs(g_new)))
+            if gmax < _GTOL or (
+                abs(f_old - f_new) <= 1e-15 * (1 + abs(f_new)) and float(np.max(np.abs(sk))) < 1e-10 and gmax < 1e-5
             ):
                 s.done, s.converged = True, True
     for s in state.values():

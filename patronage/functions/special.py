@@ -4,6 +4,14 @@ Spark SQL has neither function.  Both are evaluated JVM-side with the
 recurrence lnG(z) = lnG(z+8) - sum(ln(z+i), i=0..7) and an asymptotic series at
 w = z + 8 >= 8, where the truncated series is accurate to about 1e-15; they stay
 inside whole-stage code generation.
+
+The expressions are kept short on purpose: the JVM only compiles generated
+methods below about 8 KB of bytecode to machine code, so a projection that
+holds several long special-function trees runs interpreted and many times
+slower.  Log-gamma takes the eight shift terms as one product of factors
+(z+i)/w in (0, 1], which cannot overflow, so it needs two logarithms instead
+of nine.  Callers should give each special-function value its own column in
+its own projection.
 """
 
 from __future__ import annotations
@@ -34,11 +42,11 @@ def log_gamma(z: Column) -> Column:
             )
         )
     )
-    stirling = (w - F.lit(0.5)) * F.log(w) - w + F.lit(_HALF_LOG_2PI) + series
-    shift = F.log(z)
+    # lnG(w) - sum ln(z+i) = (w - 1/2 - 8) ln w - w + ln(2 pi)/2 + series - ln prod((z+i)/w)
+    ratio = z * inv
     for i in range(1, _SHIFT):
-        shift = shift + F.log(z + F.lit(float(i)))
-    return stirling - shift
+        ratio = ratio * ((z + F.lit(float(i))) * inv)
+    return (w - F.lit(0.5 + _SHIFT)) * F.log(w) - w + F.lit(_HALF_LOG_2PI) + series - F.log(ratio)
 
 
 def digamma(z: Column) -> Column:

@@ -61,27 +61,30 @@ class SpendModelWarning(UserWarning):
 
 def _bgnbd_stages() -> list[dict[str, Column]]:
     """BG/NBD log-likelihood and gradient as successive projections over columns
-    r, alpha, a, b, x, t_x, T (small expression trees instead of one huge one)."""
+    r, alpha, a, b, x, t_x, T.  Every special-function value gets a projection of
+    its own, so each generated method stays small enough for the JIT compiler."""
     c = F.col
     pos = c("x") > 0
     return [
         {
             "_rx": c("r") + c("x"),
-            "_ab": c("a") + c("b"),
             "_bx": c("b") + c("x"),
             "_abx": c("a") + c("b") + c("x"),
             "_ln_aT": F.log(c("alpha") + c("T")),
             "_ln_atx": F.when(pos, F.log(c("alpha") + c("t_x"))),
             "_bx1": F.when(pos, c("b") + c("x") - 1),
         },
+        {"_lg_rx": log_gamma(c("_rx"))},
+        {"_lg_bx": log_gamma(c("_bx"))},
+        {"_lg_abx": log_gamma(c("_abx"))},
+        {"_psi_rx": digamma(c("_rx"))},
+        {"_psi_bx": digamma(c("_bx"))},
+        {"_psi_abx": digamma(c("_abx"))},
         {
-            "_base": log_gamma(c("_rx")) - c("_lg_r") + c("r") * F.log(c("alpha"))
-            + c("_lg_ab") + log_gamma(c("_bx")) - c("_lg_b") - log_gamma(c("_abx")),
+            "_base": c("_lg_rx") - c("_lg_r") + c("r") * F.log(c("alpha")) + c("_lg_ab") + c("_lg_bx") - c("_lg_b")
+            - c("_lg_abx"),
             "_l1": -c("_rx") * c("_ln_aT"),
             "_l2": F.when(pos, F.log(c("a")) - F.log(c("_bx1")) - c("_rx") * c("_ln_atx")),
-            "_psi_rx": digamma(c("_rx")),
-            "_psi_bx": digamma(c("_bx")),
-            "_psi_abx": digamma(c("_abx")),
         },
         {"_top": F.when(pos, F.greatest(c("_l1"), c("_l2"))).otherwise(c("_l1"))},
         {
@@ -110,13 +113,13 @@ def _gamma_gamma_stages() -> list[dict[str, Column]]:
     c = F.col
     return [
         {"_px": c("p") * c("x"), "_pxq": c("p") * c("x") + c("q"), "_ln_gxm": F.log(c("gamma") + c("x") * c("m"))},
+        {"_lg_pxq": log_gamma(c("_pxq"))},
+        {"_lg_px": log_gamma(c("_px"))},
+        {"_psi_pxq": digamma(c("_pxq"))},
+        {"_psi_px": digamma(c("_px"))},
         {
-            "_ll": log_gamma(c("_pxq")) - log_gamma(c("_px")) - c("_lg_q") + c("q") * F.log(c("gamma"))
+            "_ll": c("_lg_pxq") - c("_lg_px") - c("_lg_q") + c("q") * F.log(c("gamma"))
             + (c("_px") - 1) * F.log(c("m")) + c("_px") * F.log(c("x")) - c("_pxq") * c("_ln_gxm"),
-            "_psi_pxq": digamma(c("_pxq")),
-            "_psi_px": digamma(c("_px")),
-        },
-        {
             "_d0": c("x") * (c("_psi_pxq") - c("_psi_px") + F.log(c("m")) + F.log(c("x")) - c("_ln_gxm")),
             "_d1": c("_psi_pxq") - c("_psi_q_") + F.log(c("gamma")) - c("_ln_gxm"),
             "_d2": c("q") / c("gamma") - c("_pxq") / (c("gamma") + c("x") * c("m")),

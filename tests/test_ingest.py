@@ -99,3 +99,33 @@ def test_store_merges_batches_once(spark):
     got = {r["customer_id"]: (r["frequency"], r["monetary"]) for r in store.metrics().collect()}
     assert got == {1: (2, 10.0), 2: (1, 4.0), 3: (1, 2.0)}
     assert store.metrics().filter(F.col("customer_id") == 1).collect()[0]["first_invoice_date"] == dt.datetime(2023, 1, 1)
+
+
+def test_store_compaction_keeps_metrics(spark):
+    def line(inv, cust, day, qty, price=2.0):
+        ts = dt.datetime(2023, 1, day)
+        return (inv, "A", "X", qty, ts, price, cust, "UK", ts)
+
+    # Invoice "2" is split over three batches; "9" is a cancellation and never counts.
+    batches = [
+        [line("1", 1, 1, 1), line("2", 1, 2, 1)],
+        [line("2", 1, 3, 2), line("3", 2, 3, 2)],
+        [line("2", 1, 1, 1, 5.0), line("C9", 2, 4, -1)],
+        [line("4", 3, 5, 1), line("5", 3, 6, 4, 0.5)],
+        [line("6", 2, 7, 1)],
+    ]
+    frames = [spark.createDataFrame(rows, INVOICE_LINE_SCHEMA) for rows in batches]
+    metrics = {}
+    for every in (1, 2, 100):
+        store = CustomerMetricsStore(spark, tempfile.mkdtemp(prefix="store-test-"), compact_every=every)
+        for i, frame in enumerate(frames):
+            assert store.apply(frame, f"b{i}")
+        assert not store.apply(frames[1], "b1")
+        m = store.manifest()
+        assert len(m["deltas"]) == (len(frames) % every if every <= len(frames) else len(frames))
+        metrics[every] = sorted(tuple(r) for r in store.metrics().collect())
+    assert metrics[1] == metrics[2] == metrics[100]
+    got = {r[0]: (r[3], r[4]) for r in metrics[1]}
+    assert got == {1: (2, 13.0), 2: (2, 6.0), 3: (2, 4.0)}
+    first = {r[0]: r[1] for r in metrics[1]}
+    assert first[1] == dt.datetime(2023, 1, 1)

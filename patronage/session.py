@@ -26,8 +26,10 @@ def checkpoint_root(spark: SparkSession) -> str:
                 "spark.checkpoint.dir is not set; a cluster job needs a shared folder for "
                 "checkpoints and staged tables"
             )
-        root = tempfile.mkdtemp(prefix="patronage-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        # spark.checkpoint.dir cannot be changed on a running session; the
+        # context's checkpoint folder is set instead and found here next time.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="patronage-checkpoints-"))
+        root = spark.sparkContext.getCheckpointDir()
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

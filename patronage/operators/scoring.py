@@ -20,7 +20,7 @@ from patronage.functions.clv import (
     expected_purchases_col,
     order_value_col,
 )
-from patronage.operators.positions import join_small
+from patronage.operators.positions import join_small, with_positions
 from patronage.session import checkpoint_root
 from patronage.operators.quantiles import CoincidingEdges, edges_coincide, exact_quantiles, inner_edges
 
@@ -194,3 +194,34 @@ def top_per_group(
     w = Window.partitionBy(*by).orderBy(F.desc(value), F.asc(tie_break))
     ranked = df.filter(F.col(value).isNotNull()).withColumn(name, F.row_number().over(w).cast("int"))
     return ranked.filter(F.col(name) <= n)
+
+
+def calibration_groups(
+    df: DataFrame, predicted: str, actual: str, key: str, k: int = 10, *, name: str = "decile"
+) -> DataFrame:
+    """Predicted against actual per ``k`` equal-count groups of the predicted value.
+
+    Rows are ordered by ``predicted`` (nulls first), ties by ``key``; group g (1..k)
+    holds positions [n(g-1)/k, ng/k), so group sizes differ by at most one and a run
+    of tied predictions may straddle two groups.  Per group: rows, the smallest and
+    largest prediction, and mean and total of both columns.  The positions come from
+    range-partitioned slices (no single-task window), and the grouping is a partial
+    aggregation over ``k`` keys.
+    """
+    if k < 1:
+        raise ValueError("k must be at least 1")
+    pos = with_positions(df.select(key, predicted, actual), [predicted, key])
+    group = (F.floor(F.col("_pos") * F.lit(k) / F.col("_n")) + 1).cast("int")
+    return (
+        pos.withColumn(name, group)
+        .groupBy(name)
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("customers"),
+            F.min(predicted).alias(f"{predicted}_min"),
+            F.max(predicted).alias(f"{predicted}_max"),
+            F.avg(predicted).alias(f"{predicted}_mean"),
+            F.avg(actual).cast("double").alias(f"{actual}_mean"),
+            F.sum(predicted).alias(f"{predicted}_total"),
+            F.sum(actual).cast("bigint").alias(f"{actual}_total"),
+        )
+    )

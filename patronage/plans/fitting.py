@@ -81,6 +81,15 @@ def model_holdout_validation_job(spark: SparkSession, data_dir: str) -> DataFram
     return out
 
 
+def clv_calibration_by_decile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The holdout check per decile of expected holdout purchases: customers are ordered by
+    their prediction (ties by customer id) and cut into ten equal-count groups, and each
+    group's mean and total expected purchases are set against the purchases it made.
+    A well-calibrated model tracks the actual column in every decile, not only in total."""
+    out, _ = holdout_validation(read_invoice_lines(spark, data_dir), HOLDOUT_START, HOLDOUT_WEEKS)
+    return scoring.calibration_groups(out, "expected_holdout", "actual_holdout", "customer_id", 10)
+
+
 def country_model_fits(lines: DataFrame, as_of=DEFAULT_AS_OF, min_customers: int = MIN_COUNTRY_CUSTOMERS) -> DataFrame:
     """Both models fitted separately for every country (exact text) with enough repeat customers.
 

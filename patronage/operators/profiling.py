@@ -184,25 +184,25 @@ def profile(df: DataFrame, order: Sequence[str], n: int = 5) -> DataFrame:
     Long format: ``section``, ``position`` (row number within first/last rows),
     ``column_name``, ``metric`` and ``value`` as text.
     """
+    # Shape and missing values come from the same one-row aggregate (one scan):
+    # missing = rows - non-missing, as both count the same null-or-NaN test.
+    def metric(section: str, name: str, value: Column) -> Column:
+        return F.struct(
+            F.lit(section).alias("section"), F.lit(name).alias("metric"), value.cast("string").alias("value")
+        )
+
     shape = table_shape(df).select(
-        F.lit("shape").alias("section"),
         F.lit(None).cast("int").alias("position"),
         "column_name",
         F.explode(
             F.array(
-                F.struct(F.lit("data_type").alias("metric"), F.col("data_type").alias("value")),
-                F.struct(F.lit("row_count").alias("metric"), F.col("row_count").cast("string").alias("value")),
-                F.struct(F.lit("non_missing").alias("metric"), F.col("non_missing").cast("string").alias("value")),
+                metric("shape", "data_type", F.col("data_type")),
+                metric("shape", "row_count", F.col("row_count")),
+                metric("shape", "non_missing", F.col("non_missing")),
+                metric("missing", "missing", F.col("row_count") - F.col("non_missing")),
             )
         ).alias("_m"),
-    ).select("section", "position", "column_name", "_m.metric", "_m.value")
-    missing = null_counts(df).select(
-        F.lit("missing").alias("section"),
-        F.lit(None).cast("int").alias("position"),
-        "column_name",
-        F.lit("missing").alias("metric"),
-        F.col("missing").cast("string").alias("value"),
-    )
+    ).select("_m.section", "position", "column_name", "_m.metric", "_m.value")
     names = quantile_names(PROFILE_QUANTILES)
     quant = column_quantiles(df).select(
         F.lit("quantiles").alias("section"),
@@ -221,8 +221,7 @@ def profile(df: DataFrame, order: Sequence[str], n: int = 5) -> DataFrame:
         ).select("section", "position", "_m.column_name", F.lit("value").alias("metric"), "_m.value")
 
     return (
-        shape.unionByName(missing)
-        .unionByName(quant)
+        shape.unionByName(quant)
         .unionByName(rows_section(first_rows(df, order, n), "first_rows"))
         .unionByName(rows_section(last_rows(df, order, n), "last_rows"))
     )

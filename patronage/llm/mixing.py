@@ -16,13 +16,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patronage.llm.texts import word_count
+from patronage.session import checkpoint_root
 
 WEIGHTS = (3, 1, 2)
 SHARE = 1.5
 MAX_REPEATS = 2.0
 #: Cells of a source: size classes per doubling of the size, and hash buckets in each class.
-CLASSES_PER_DOUBLING = 4
-BUCKETS = 256
+CLASSES_PER_DOUBLING = 16
+BUCKETS = 64
 
 
 def source_targets(
@@ -38,7 +39,9 @@ def source_targets(
     times its source; the excess goes to the others by weight.
 
     With the sources ordered by size per weight, those that reach their limit
-    come first, so one pass of running sums finds the level that the rest share.
+    come first, so one pass of running sums finds the level that the rest share:
+    the first that the next source does not reach, which is also the highest of
+    those that a source does not reach.
     Only one row for each source takes part.
     """
     everything = Window.partitionBy(F.lit(0))
@@ -53,7 +56,7 @@ def source_targets(
         .withColumn("full", F.coalesce(F.sum("limit").over(before), F.lit(0.0)))
         .withColumn("open_weight", F.sum("weight").over(everything) - F.coalesce(F.sum("weight").over(before), F.lit(0.0)))
         .withColumn("level", (F.col("budget") - F.col("full")) / F.col("open_weight"))
-        .withColumn("level", F.min(F.when(F.col("level") <= F.col("per_weight"), F.col("level"))).over(everything))
+        .withColumn("level", F.max(F.when(F.col("level") <= F.col("per_weight"), F.col("level"))).over(everything))
     )
     target = F.least("limit", F.col("weight") * F.coalesce("level", F.lit(float("inf"))))
     return level.select("source", "source_size", target.alias("target"))
@@ -92,9 +95,9 @@ def with_copies(sized: DataFrame, seed: int = 0) -> DataFrame:
     rows = sized.withColumn(
         "size_class", F.floor(F.log2(F.col("size") + F.lit(1.0)) * CLASSES_PER_DOUBLING).cast("int")
     ).withColumn("bucket", F.pmod(F.xxhash64("doc_id", "digest", F.lit(seed)), F.lit(BUCKETS)).cast("int"))
-    cells = rows.groupBy("source", "size_class", "bucket").agg(
-        F.count("*").alias("n"), F.sum("size").alias("words")
-    )
+    checkpoint_root(sized.sparkSession)
+    cells = rows.groupBy("source", "size_class", "bucket").agg(F.count("*").alias("n"), F.sum("size").alias("words"))
+    cells = cells.checkpoint()  # small, and read several times
     targets = source_targets(cells.groupBy("source").agg(F.sum("words").alias("source_size")))
     offsets = _join_by_name(_running_count(cells).drop("n", "words", "earlier", "inside"), targets, ["source"])
 

@@ -23,6 +23,9 @@ MIN_SCORE = -0.1
 #: The trusted distribution is fitted on at most this many labelled documents.
 MAX_TRUSTED = 20_000
 
+MEASURES = (
+    "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "score", "base_failed", "kept",
+)
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
@@ -110,6 +113,22 @@ def measures(text: Column, hashes: Column) -> dict[str, Column]:
     }
 
 
+def _quality(text: Column, hashes: Column, table: Column) -> Column:
+    """All measures of a text with its score and verdict, as one struct."""
+    score = let(
+        _features(hashes),
+        lambda numbers: F.aggregate(numbers, F.lit(0.0), lambda total, n: total + F.get(table, n))
+        / F.greatest(F.size(numbers), F.lit(1)),
+    )
+    measured = F.struct(*[value.alias(name) for name, value in (measures(text, hashes) | {"score": score}).items()])
+
+    def judged(m: Column) -> Column:
+        failed = (m["n_words"] < MIN_WORDS) | (100 * m["n_repeat_words"] > MAX_REPEATED_PERCENT * m["n_words"])
+        return m.withField("base_failed", failed).withField("kept", ~failed & (m["score"] >= MIN_SCORE))
+
+    return let(measured, judged)
+
+
 def score_quality(docs: DataFrame, weights: list[float]) -> DataFrame:
     """Add the measures, base_failed, score and kept to documents.
 
@@ -118,19 +137,12 @@ def score_quality(docs: DataFrame, weights: list[float]) -> DataFrame:
     column named like a result is replaced.
     """
     table = F.split(F.lit(",".join(map(repr, weights))), ",").cast("array<double>")
-    hashed = docs.withColumn("_text", F.coalesce("text", F.lit(""))).withColumn("_hashes", _word_hashes())
-    features = let(
-        _features(F.col("_hashes")),
-        lambda numbers: F.aggregate(numbers, F.lit(0.0), lambda total, n: total + F.get(table, n))
-        / F.greatest(F.size(numbers), F.lit(1)),
-    )
-    measured = hashed.withColumns(measures(F.col("_text"), F.col("_hashes")) | {"score": features})
-    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    return (
-        measured.withColumn("base_failed", failed)
-        .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= MIN_SCORE))
-        .drop("_text", "_hashes")
-    )
+    text = F.coalesce("text", F.lit(""))
+    # One expression, so that no filter on a result makes Spark compute the hashes again for every word.
+    quality = let(_word_hashes(), lambda hashes: _quality(text, hashes, table))
+    scored = docs.select(F.struct("*").alias("_document"), quality.alias("_quality"))
+    others = [name for name in docs.columns if name not in MEASURES]
+    return scored.select(*[F.col("_document")[name].alias(name) for name in others], "_quality.*")
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from patronage.llm.texts import WHITE_SPACE_RUN, let, strip, words
 
 FEATURES = 1 << 14
-SMOOTHING = 1.0
-#: Labelled good documents score above -0.09 and most bad ones far below -0.1, at every corpus size tried.
+#: Added to the counts seen and expected in trusted text, so that rare features weigh little.
+SMOOTHING = 20.0
+#: Good documents left out of the fit score above -0.085 and most bad ones far below -0.1, at every corpus size tried.
 MIN_SCORE = -0.1
 #: The trusted distribution is fitted on at most this many labelled documents.
 MAX_TRUSTED = 20_000
@@ -64,13 +65,10 @@ def feature_weights(docs: DataFrame, labels: DataFrame) -> list[float]:
         .agg(F.count("*").alias("corpus"), F.count("trusted").alias("target"))
         .collect()
     )
-    corpus, target = sum(row.corpus for row in counts), sum(row.target for row in counts)
+    share = sum(row.target for row in counts) / max(1, sum(row.corpus for row in counts))
     weights = [0.0] * FEATURES
-    if target:
-        unseen = math.log((corpus + SMOOTHING * FEATURES) / (target + SMOOTHING * FEATURES))
-        weights = [unseen] * FEATURES
-        for row in counts:
-            weights[row.feature] += math.log((row.target + SMOOTHING) / (row.corpus + SMOOTHING))
+    for row in counts:
+        weights[row.feature] = math.log((row.target + SMOOTHING) / (row.corpus * share + SMOOTHING))
     return weights
 
 

@@ -12,12 +12,16 @@ values is ever built in one task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.operators.positions import join_small, with_positions
 
+# Probabilities are taken as fractions up to this denominator, so positions are exact.
+MAX_DENOMINATOR = 1_000_000
+
 
 class CoincidingEdges(ValueError):
     """Raised when two quantile bin edges are equal, so the bins are not well defined."""
@@ -49,15 +53,18 @@ def exact_quantiles(
     any_cover = F.lit(False)
     aggs = [F.max("_n").alias("n")]
     for p, name in zip(probs, names):
-        rn = (F.col("_n") - 1).cast("double") * F.lit(float(p))
-        lo, hi = F.floor(rn), F.ceil(rn)
+        part = Fraction(p).limit_denominator(MAX_DENOMINATOR)
+        scaled = (F.col("_n") - 1).cast("bigint") * F.lit(part.numerator)
+        rest = scaled % F.lit(part.denominator)
+        lo = F.call_function("div", scaled, F.lit(part.denominator))
+        hi = lo + (rest > 0).cast("int")
         in_lo = (lo >= first) & (lo <= last)
         in_hi = (hi >= first) & (hi <= last)
         any_cover = any_cover | in_lo | in_hi
         aggs += [
             F.max(F.when(in_lo, F.col("_v"))).alias(f"{name}__lo"),
             F.max(F.when(in_hi, F.col("_v"))).alias(f"{name}__hi"),
-            F.max(rn - lo).alias(f"{name}__frac"),
+            F.max(rest / F.lit(part.denominator)).alias(f"{name}__frac"),
         ]
     picked = pos.filter(any_cover).groupBy(*by).agg(*aggs)
     out = [*by, "n"]

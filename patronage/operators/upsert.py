@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from patronage.functions.lines import money, ts_literal, whole_days_between
 from patronage.operators.cleaning import scoring_lines
+from patronage.session import list_dir
 from patronage.sources.published import current_pointer, switch_pointer
 
 INVOICE_KEY = ["customer_id", "invoice"]
@@ -80,7 +81,7 @@ class CustomerMetricsStore:
 
     def apply(self, lines: DataFrame, batch_id: str) -> bool:
         """Merge a batch of raw invoice lines; returns False when the batch was applied before."""
-        m = self.manifest() or {"base": None, "deltas": [], "batches": []}
+        m = self.manifest() or self._start()
         if batch_id in m["batches"]:
             return False
         delta = f"{self.root}/d-{uuid.uuid4().hex}"
@@ -92,6 +93,14 @@ class CustomerMetricsStore:
         switch_pointer(self.spark, self.root, json.dumps({"base": base, "deltas": deltas, "batches": batches}))
         return True
 
+    def _start(self) -> dict:
+        """Write the manifest of an empty store; a folder that already holds data must have one."""
+        if any(name.startswith(("d-", "v-")) for name in list_dir(self.spark, self.root)):
+            raise RuntimeError(f"{self.root} holds data but no manifest")
+        empty = {"base": None, "deltas": [], "batches": []}
+        switch_pointer(self.spark, self.root, json.dumps(empty))
+        return empty
+
     def _compact(self, base: str | None, deltas: list[str]) -> str:
         """Write the merge of ``base`` and ``deltas`` as a new base, laid out by invoice key."""
         merged = self._merged(base, deltas)
@@ -107,7 +116,7 @@ class CustomerMetricsStore:
     def invoices(self) -> DataFrame:
         """The stored rollup, one row per customer and invoice."""
         m = self.manifest()
-        if not m:
+        if not m or not m["batches"]:
             raise FileNotFoundError(f"no batch has been applied under {self.root}")
         return self._merged(m["base"], m["deltas"])
 

@@ -56,7 +56,7 @@ def holdout_validation(lines: DataFrame, cutoff: str, end_weeks: float, country:
     before = lines.filter(F.col("invoice_date") < ts_literal(cutoff))
     calibration = lifetime_summary(before, cutoff, country).checkpoint(eager=True)
     fit = models.fit_purchase_model(calibration)
-    log.info("holdout calibration fit: %s", fit)
+    log.warning("holdout calibration fit: %s", fit)
     after = lifetime_lines(lines, country).filter(F.col("invoice_date") >= ts_literal(cutoff))
     actual = after.groupBy("customer_id").agg(F.count_distinct("invoice").alias("actual_holdout"))
     params = [dict(param_set="fitted", **{k: fit[k] for k in models.PURCHASE_MODEL})]

@@ -24,7 +24,8 @@ def workbook_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     _, parsed = _parsed(spark, data_dir)
     root = work_dir(spark, "workbook-ingest")
     workbook.write_ingest(parsed, f"{root}/lines", f"{root}/rejects")
-    return spark.read.parquet(f"{root}/lines").select(*workbook.LINE_COLUMNS)
+    lines = workbook.accepted_lines(parsed)
+    return spark.read.schema(lines.schema).parquet(f"{root}/lines").select(*workbook.LINE_COLUMNS)
 
 
 def workbook_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:

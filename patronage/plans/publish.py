@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,9 +24,10 @@ PUBLISHED_COLUMNS = [
 ]
 
 
-def default_publish_root(spark: SparkSession) -> str:
-    """Shared folder for published tables when the caller names none."""
-    return f"{checkpoint_root(spark)}/patronage/published"
+def default_publish_root(spark: SparkSession, data_dir: str) -> str:
+    """Shared folder for the tables published from one input folder, when the caller names none."""
+    source = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/patronage/published/{source}"
 
 
 def score_customers(summary: DataFrame, purchase: dict, spend: dict) -> DataFrame:
@@ -84,12 +86,12 @@ def publish_lifetime_value(
 
 def lifetime_value_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit both models on repeat UK customers, score them and replace the published value table."""
-    return publish_lifetime_value(read_invoice_lines(spark, data_dir), default_publish_root(spark))
+    return publish_lifetime_value(read_invoice_lines(spark, data_dir), default_publish_root(spark, data_dir))
 
 
 def value_table_reload_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published value table read back (published first when it does not exist yet)."""
-    root = default_publish_root(spark)
+    """The value table published from the same input, read back (published first when it does not exist yet)."""
+    root = default_publish_root(spark, data_dir)
     try:
         return read_published(spark, root, PUBLISHED_NAME)
     except FileNotFoundError:

@@ -1,10 +1,10 @@
 """Publishing result tables: to files with an atomic switch, or to a relational database.
 
 File tables live under ``<root>/<name>/``: every publish writes a complete new
-version folder, and only after Spark has committed it does a small pointer
-file (``_CURRENT``) switch to it, written aside and renamed into place.  A
-reader follows the pointer, so a publish that is stopped half-way leaves the
-previous version visible and nothing partial.
+version folder, and only after Spark has committed it does a small numbered
+manifest name it, written aside and renamed into place.  Readers follow the
+manifest with the highest number.  None is deleted, so a publish that is stopped
+at any point leaves the previous version visible and nothing partial.
 
 Database tables go through Spark's JDBC source; connection settings (URL,
 user, password, driver) always come from the caller.
@@ -17,9 +17,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronage.session import delete_own, path_exists, read_text, rename, write_text
+from patronage.session import list_dir, path_exists, read_text, rename, write_text
 
-POINTER = "_CURRENT"
+MANIFEST = "_manifest-"
 
 
 def publish_table(df: DataFrame, root: str, name: str) -> str:
@@ -33,31 +33,31 @@ def publish_table(df: DataFrame, root: str, name: str) -> str:
 
 
 def switch_pointer(spark: SparkSession, base: str, text: str) -> None:
-    """Replace the ``_CURRENT`` marker of ``base`` with ``text``: written aside, then renamed in."""
-    staged_pointer = f"{base}/_pointer-{uuid.uuid4().hex}"
-    write_text(spark, staged_pointer, text)
-    pointer = f"{base}/{POINTER}"
-    if path_exists(spark, pointer):
-        # The marker is this library's own small file, replaced by the new one.
-        delete_own(spark, pointer)
-    if not rename(spark, staged_pointer, pointer):
+    """Make ``text`` the current manifest of ``base``: written aside, then renamed to the next number."""
+    staged = f"{base}/_staged-{uuid.uuid4().hex}"
+    write_text(spark, staged, text)
+    numbers = _manifest_numbers(spark, base)
+    target = f"{base}/{MANIFEST}{(numbers[-1] if numbers else 0) + 1:012d}"
+    if path_exists(spark, target) or not rename(spark, staged, target):
         raise OSError(f"could not switch {base} to its new version")
 
 
+def _manifest_numbers(spark: SparkSession, base: str) -> list[int]:
+    return sorted(int(name.removeprefix(MANIFEST)) for name in list_dir(spark, base) if name.startswith(MANIFEST))
+
+
 def current_pointer(spark: SparkSession, base: str) -> str | None:
-    """Text of the ``_CURRENT`` marker of ``base``, or None before the first switch."""
-    pointer = f"{base}/{POINTER}"
-    if not path_exists(spark, pointer):
-        return None
-    return read_text(spark, pointer).strip()
+    """Text of the highest manifest of ``base``, or None before the first switch."""
+    numbers = _manifest_numbers(spark, base)
+    return read_text(spark, f"{base}/{MANIFEST}{numbers[-1]:012d}").strip() if numbers else None
 
 
 def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The current version of a published table."""
-    pointer = f"{root.rstrip('/')}/{name}/{POINTER}"
-    if not path_exists(spark, pointer):
+    version = current_pointer(spark, f"{root.rstrip('/')}/{name}")
+    if version is None:
         raise FileNotFoundError(f"table {name} has not been published under {root}")
-    return spark.read.parquet(read_text(spark, pointer).strip())
+    return spark.read.parquet(version)
 
 
 def write_jdbc(df: DataFrame, url: str, table: str, properties: Mapping[str, str], *, num_partitions: int | None = None) -> None:

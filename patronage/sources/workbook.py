@@ -65,6 +65,10 @@ def _blank(c: Column) -> Column:
     return c.isNull() | (F.trim(c) == "")
 
 
+# Serial day number of the first day after the year 9999.
+MAX_SERIAL = 2958466
+
+
 def _parse_date(text: Column) -> Column:
     t = F.trim(text)
     iso = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
@@ -76,7 +80,8 @@ def _parse_date(text: Column) -> Column:
 
     from_iso = F.try_make_timestamp_ntz(grp(iso, 1), grp(iso, 2), grp(iso, 3), grp(iso, 4), grp(iso, 5), grp(iso, 6).cast("decimal(16,6)"))
     from_dmy = F.try_make_timestamp_ntz(grp(dmy, 3), grp(dmy, 2), grp(dmy, 1), grp(dmy, 4), grp(dmy, 5), F.lit(0).cast("decimal(16,6)"))
-    seconds = F.round(t.cast("double") * F.lit(86400.0)).cast("bigint")
+    days = t.try_cast("double")
+    seconds = F.when(days < MAX_SERIAL, F.round(days * F.lit(86400.0)).cast("bigint"))
     from_serial = F.timestamp_add("SECOND", seconds, F.expr(f"timestamp_ntz'{SERIAL_EPOCH}'"))
     return (
         F.when(t.rlike(iso), from_iso)
@@ -98,10 +103,10 @@ def parse_rows(rows: DataFrame) -> DataFrame:
         "invoice": text["invoice"],
         "stock_code": text["stock_code"],
         "description": text["description"],
-        "quantity": F.when(q_text.rlike(r"^[+-]?\d{1,18}$"), q_text.cast("bigint")),
+        "quantity": F.when(q_text.rlike(r"^[+-]?\d+$"), q_text.try_cast("bigint")),
         "invoice_date": _parse_date(text["invoice_date"]),
         "price": F.when(p_text.rlike(r"^[+-]?(\d+(\.\d*)?|\.\d+)$"), p_text.cast("double")),
-        "customer_id": F.when(c_text.rlike(r"^\d{1,18}(\.0)?$"), F.regexp_replace(c_text, r"\.0$", "").cast("bigint")),
+        "customer_id": F.when(c_text.rlike(r"^\d+(\.0)?$"), F.regexp_replace(c_text, r"\.0$", "").try_cast("bigint")),
         "country": text["country"],
     }
     reason = None

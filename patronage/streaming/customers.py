@@ -8,17 +8,22 @@ summary) are refreshed from the stored state after each batch.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from patronage.operators.cleaning import lifetime_lines
 from patronage.operators.customers import DEFAULT_AS_OF, DEFAULT_COUNTRY, lifetime_summary
+from patronage.operators.quantiles import CoincidingEdges
 from patronage.operators.segments import score_rfm
 from patronage.operators.upsert import CustomerMetricsStore, rfm_from_store
 from patronage.sources.published import publish_table
 from patronage.sources.tables import SOURCE_COLUMNS
 
+log = logging.getLogger(__name__)
+
 
 def _run(stream: DataFrame, checkpoint: str, handle) -> StreamingQuery:
     return (
@@ -41,15 +46,22 @@ def customer_metrics_stream(stream: DataFrame, store_root: str, checkpoint: str,
 def segment_count_stream(
     stream: DataFrame, store_root: str, out_root: str, checkpoint: str, rules, *, as_of=DEFAULT_AS_OF, name: str = "lines"
 ) -> StreamingQuery:
-    """Merge each batch into the store, then republish customers per RFM segment over all customers."""
+    """Merge each batch into the store, then republish customers per RFM segment over all customers.
+
+    While the customers so far are too few or too alike to be cut into bins, the
+    counts published last stay and the stream goes on.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         store = CustomerMetricsStore(batch.sparkSession, store_root)
         store.apply(batch, f"{name}:{batch_id}")
         metrics = rfm_from_store(store, as_of).drop("last_invoice_date")
-        if metrics.limit(2).count() < 2:
+        try:
+            scored = score_rfm(metrics, rules)
+        except CoincidingEdges as undefined:
+            log.warning("segment counts stay as they are after batch %s: %s", batch_id, undefined)
             return
-        counts = score_rfm(metrics, rules).groupBy("segment").agg(F.count(F.lit(1)).alias("customers"))
+        counts = scored.groupBy("segment").agg(F.count(F.lit(1)).alias("customers"))
         publish_table(counts, out_root, "segment_counts")
 
     return _run(stream, checkpoint, handle)

@@ -81,3 +81,10 @@ def test_exact_quantiles_match_numpy(spark, values):
     row = exact_quantiles(df, "v", probs, names=[f"p{i}" for i in range(6)]).collect()[0]
     for i, p in enumerate(probs):
         assert row[f"p{i}"] == pytest.approx(float(np.quantile(np.array(values), p)), rel=1e-9, abs=1e-9)
+
+
+@pytest.mark.parametrize(("n", "value", "decile"), [(91, 63, 7), (171, 119, 7), (91, 64, 8)])
+def test_value_on_a_decile_edge_belongs_to_the_lower_bin(spark, n, value, decile):
+    """Of the values 0 to n - 1, the edge j/10 is (n - 1) * j / 10."""
+    rows = quantile_bins(spark.range(n).withColumnRenamed("id", "v"), "v", 10)
+    assert rows.filter(F.col("v") == value).first()["bin"] == decile

@@ -9,11 +9,14 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from patronage.operators.segments import load_rules
 from patronage.operators.upsert import CustomerMetricsStore
+from patronage.plans.segmentation import segment_customers
 from patronage.sources import workbook
 from patronage.sources.exports import read_id_list, write_id_list
 from patronage.sources.published import publish_table, read_published
 from patronage.sources.tables import INVOICE_LINE_SCHEMA, SHEET_ROWS_SCHEMA
+from patronage.streaming.customers import segment_count_stream
 
 # Invented workbook rows: two header spellings and column orders, a serial date,
 # an impossible date, a bad quantity, an empty row, a missing country and a total row.
@@ -129,3 +132,69 @@ def test_store_compaction_keeps_metrics(spark):
     assert got == {1: (2, 13.0), 2: (2, 6.0), 3: (2, 4.0)}
     first = {r[0]: r[1] for r in metrics[1]}
     assert first[1] == dt.datetime(2023, 1, 1)
+
+
+def test_cells_at_the_limits_of_their_types(spark):
+    dates = ["999999999", "20230301082600", "99999999999999999999", "2958465", "2958466"]
+    header = ("d.xlsx", "Orders", 1, SHEETS[0][3])
+    rows = [("d.xlsx", "Orders", i + 2, ["1", "A", "MUG", "1", d, "1", None, "France"]) for i, d in enumerate(dates)]
+    for i, quantity in enumerate(["1000000000000000000", "99999999999999999999"]):
+        rows.append(("d.xlsx", "Orders", i + 20, ["1", "A", "MUG", quantity, "44986", "1", None, "France"]))
+    got = workbook.parse_rows(spark.createDataFrame([header, *rows], SHEET_ROWS_SCHEMA)).collect()
+    bad_date, bad_quantity = "invoice_date:invalid", "quantity:invalid"
+    assert {r["row_number"]: r["reason"] for r in got} == {
+        2: bad_date, 3: bad_date, 4: bad_date, 5: None, 6: bad_date, 20: None, 21: bad_quantity,
+    }
+
+
+def test_stopped_publish_leaves_the_previous_version(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="published-")
+    publish_table(spark.range(3), root, "t")
+    for step in ("write_text", "rename"):
+        with monkeypatch.context() as stopped:
+            stopped.setattr(f"patronage.sources.published.{step}", lambda *a: 1 / 0)
+            with pytest.raises(ZeroDivisionError):
+                publish_table(spark.range(5), root, "t")
+        assert read_published(spark, root, "t").count() == 3
+    publish_table(spark.range(7), root, "t")
+    assert read_published(spark, root, "t").count() == 7
+
+
+def test_stopped_merge_loses_no_customer(spark, small_dir, monkeypatch):
+    lines = spark.read.parquet(f"{small_dir}/invoice_lines.parquet").limit(300)
+    store = CustomerMetricsStore(spark, tempfile.mkdtemp(prefix="store-"))
+    store.apply(lines, "1")
+    before = store.metrics().count()
+    for step in ("write_text", "rename"):
+        with monkeypatch.context() as stopped:
+            stopped.setattr(f"patronage.sources.published.{step}", lambda *a: 1 / 0)
+            with pytest.raises(ZeroDivisionError):
+                store.apply(lines, "2")
+        assert store.metrics().count() == before and store.applied_batches() == ["1"]
+    assert store.apply(lines, "2")
+
+
+def test_data_without_a_manifest_is_an_error(spark, small_dir):
+    root = tempfile.mkdtemp(prefix="store-")
+    spark.range(1).write.parquet(f"{root}/d-0")
+    with pytest.raises(RuntimeError, match="no manifest"):
+        CustomerMetricsStore(spark, root).apply(spark.read.parquet(f"{small_dir}/invoice_lines.parquet"), "1")
+
+
+def test_segment_stream_goes_on_after_a_batch_without_bins(spark, small_dir):
+    """The first file holds one customer only, which cannot be cut into bins."""
+    lines = spark.read.parquet(f"{small_dir}/invoice_lines.parquet")
+    rules = spark.read.parquet(f"{small_dir}/segment_rules.parquet")
+    folder, one = tempfile.mkdtemp(prefix="stream-"), lines.filter("customer_id is not null").first()["customer_id"]
+
+    def counts_after(more):
+        more.coalesce(1).write.mode("append").parquet(f"{folder}/in")
+        stream = spark.readStream.schema(lines.schema).parquet(f"{folder}/in")
+        segment_count_stream(stream, f"{folder}/store", folder, f"{folder}/checkpoint", load_rules(rules)).awaitTermination()
+
+    counts_after(lines.filter(F.col("customer_id") == one))
+    with pytest.raises(FileNotFoundError):
+        read_published(spark, folder, "segment_counts")
+    counts_after(lines.filter(~F.col("customer_id").eqNullSafe(one)))
+    expected = segment_customers(lines, rules).groupBy("segment").agg(F.count("*").alias("customers"))
+    assert sorted(read_published(spark, folder, "segment_counts").collect()) == sorted(expected.collect())

@@ -17,7 +17,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 from os.path import commonprefix
 
@@ -147,6 +147,18 @@ def without_template(page: list[str], others: list[list[str]]) -> list[str]:
     return page
 
 
+def nearest_other(pages: list[tuple[str, str, list[str]]], order: Iterable[int]) -> list[int]:
+    """For each page, the last one before it in this order that has lines and another path; -1 if none."""
+    found, other, latest, place = [-1] * len(pages), -1, -1, None
+    for i in order:
+        if pages[i][:2] != place:
+            other, place = latest, pages[i][:2]
+        found[i] = other
+        if pages[i][2]:
+            latest = i
+    return found
+
+
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Task: text of pages that arrive ordered by host and path.
 
@@ -158,13 +170,8 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hosts, paths = batch.column("host").to_pylist(), batch.column("path").to_pylist()
         read = [page_lines(html.as_py()) for html in batch.column("html")]
         pages = earlier + [(host, path, lines) for host, path, (lines, _) in zip(hosts, paths, read, strict=True)]
-        before, after = list(range(-1, len(pages) - 1)), list(range(1, len(pages) + 1))
-        for i in range(1, len(pages)):
-            if pages[i][:2] == pages[i - 1][:2]:
-                before[i] = before[i - 1]
-        for i in range(len(pages) - 2, -1, -1):
-            if pages[i][:2] == pages[i + 1][:2]:
-                after[i] = after[i + 1]
+        before = nearest_other(pages, range(len(pages)))
+        after = nearest_other(pages, range(len(pages) - 1, -1, -1))
         texts = []
         for i, (lines, marked) in enumerate(read, len(earlier)):
             if not marked:
@@ -173,8 +180,8 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 near.sort(key=lambda page: -len(commonprefix([path, page[1]])))
                 lines = without_template(lines, [page[2] for page in near])
             texts.append("\n\n".join(lines))
-        if pages:
-            earlier = [pages[k] for k in (before[-1], len(pages) - 1) if k >= 0]
+        latest = max((i for i, page in enumerate(pages) if page[2]), default=-1)
+        earlier = [pages[k] for k in sorted({latest, *before[-1:]} - {-1})]
         kept = batch.drop_columns(["host", "path", "html"])
         yield kept.append_column("text", pa.array(texts, pa.string()))
 

@@ -5,11 +5,11 @@ and white space made single spaces.  Elements that are never article text
 (menus, forms, scripts, adverts, comments and the like) are left out by their
 tag, role or class.
 
-Where a page marks its article, the article's lines are the result.  Elsewhere
-the page is compared with the page nearest to it by URL path on the same host:
-their lines are aligned by longest common subsequence and the shared ones,
-which belong to the site's template, are deleted.  Pages that share nearly
-everything are copies and say nothing about the template.
+Where a page marks its article, only the article's lines count.  Every page is
+then compared with the page nearest to it by URL path on the same host: their
+lines are aligned by longest common subsequence and the shared ones, which
+belong to the site's template, are deleted.  Pages that share nearly everything
+are copies and say nothing about the template.
 """
 
 from __future__ import annotations
@@ -104,14 +104,14 @@ class PageLines(HTMLParser):
             self._text.append(data)
 
 
-def page_lines(html: str | None) -> tuple[list[str], bool]:
-    """The page's lines that may be main text, and whether they come from a marked article."""
+def page_lines(html: str | None) -> list[str]:
+    """The page's lines that may be main text: those of its marked articles, or all if there are none."""
     parser = PageLines()
     parser.feed(html or "")
     parser.close()
     parser.end_line()
     inside = [line for line, article in parser.lines if article]
-    return (inside, True) if inside else ([line for line, _ in parser.lines], False)
+    return inside or [line for line, _ in parser.lines]
 
 
 def shared_lines(page: list[str], other: list[str]) -> set[int]:
@@ -169,17 +169,15 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         hosts, paths = batch.column("host").to_pylist(), batch.column("path").to_pylist()
         read = [page_lines(html.as_py()) for html in batch.column("html")]
-        pages = earlier + [(host, path, lines) for host, path, (lines, _) in zip(hosts, paths, read, strict=True)]
+        pages = earlier + [(host, path, lines) for host, path, lines in zip(hosts, paths, read, strict=True)]
         before = nearest_other(pages, range(len(pages)))
         after = nearest_other(pages, range(len(pages) - 1, -1, -1))
         texts = []
-        for i, (lines, marked) in enumerate(read, len(earlier)):
-            if not marked:
-                host, path, _ = pages[i]
-                near = [pages[k] for k in (before[i], after[i]) if 0 <= k < len(pages) and pages[k][0] == host]
-                near.sort(key=lambda page: -len(commonprefix([path, page[1]])))
-                lines = without_template(lines, [page[2] for page in near])
-            texts.append("\n\n".join(lines))
+        for i, lines in enumerate(read, len(earlier)):
+            host, path, _ = pages[i]
+            near = [pages[k] for k in (before[i], after[i]) if 0 <= k < len(pages) and pages[k][0] == host]
+            near.sort(key=lambda page: -len(commonprefix([path, page[1]])))
+            texts.append("\n\n".join(without_template(lines, [page[2] for page in near])))
         latest = max((i for i, page in enumerate(pages) if page[2]), default=-1)
         earlier = [pages[k] for k in sorted({latest, *before[-1:]} - {-1})]
         kept = batch.drop_columns(["host", "path", "html"])

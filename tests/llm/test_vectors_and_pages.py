@@ -84,6 +84,25 @@ def test_small_pages(spark, pages):
     }
 
 
+@pytest.fixture
+def texts(spark, stored):
+    """Text of each page of one host, from its path and html."""
+
+    def run(html: dict[str, str]) -> dict[str, str]:
+        rows = [(i, f"http://h/{path}", body) for i, (path, body) in enumerate(html.items())]
+        folder = stored(pages=spark.createDataFrame(rows, "page_id bigint, url string, html string").coalesce(1))
+        return {row.url.removeprefix("http://h/"): row.text for row in page_text_job(spark, folder).collect()}
+
+    return run
+
+
+def test_template_inside_marked_articles(texts):
+    """Lines that neighbouring articles repeat are deleted, though no tag or class names them."""
+    article = "<article><p>Read this in our app</p><p>{}</p><p>Thank you for reading</p></article>"
+    bodies = {f"a/{i}": " ".join(f"word{i}x{k}" for k in range(20)) for i in range(3)}
+    assert texts({path: article.format(body) for path, body in bodies.items()}) == bodies
+
+
 def test_shared_lines():
     assert shared_lines(list("abcbd"), list("xabdb")) in ({0, 1, 4}, {0, 1, 3}, {0, 3, 4})
     assert shared_lines([], ["a"]) == shared_lines(["a"], []) == set()

@@ -8,8 +8,8 @@ tag, role or class.
 Where a page marks its article, only the article's lines count.  Every page is
 then compared with the page nearest to it by URL path on the same host: their
 lines are aligned by longest common subsequence and the shared ones, which
-belong to the site's template, are deleted.  Pages that share nearly everything
-are copies and say nothing about the template.
+belong to the site's template, are deleted.  Copies say nothing about the
+template and are passed over for the next nearest page.
 """
 
 from __future__ import annotations
@@ -40,8 +40,10 @@ DROPPED_NAMES = re.compile(
     r"|replies|footer|pagination|pager)(?:$|[\s_-])",
     re.IGNORECASE,
 )
-#: Two pages are copies when the shared lines make up more than this part of either.
+#: Another page is preferred when the shared lines make up more than this part of either; they may be one text then.
 COPY_SHARE = 0.8
+#: Host, path and lines.
+Page = tuple[str, str, list[str]]
 
 
 class PageLines(HTMLParser):
@@ -138,50 +140,94 @@ def shared_lines(page: list[str], other: list[str]) -> set[int]:
 
 
 def without_template(page: list[str], others: list[list[str]]) -> list[str]:
-    """The page's lines less those shared with the first of the others that is not a copy of it."""
+    """The page's lines less those shared with the first of the others that has any in common.
+
+    One that shares nearly everything is used only if no other does better.
+    """
+    found = None
     for other in others:
         shared = shared_lines(page, other)
         common = sum(len(page[i]) for i in shared)
-        if common and common <= COPY_SHARE * min(sum(map(len, page)), sum(map(len, other))):
-            return [line for i, line in enumerate(page) if i not in shared]
-    return page
+        if common:
+            own = [line for i, line in enumerate(page) if i not in shared]
+            if common <= COPY_SHARE * min(sum(map(len, page)), sum(map(len, other))):
+                return own
+            found = own if found is None else found
+    return page if found is None else found
+
+
+def same_text(own: set[str], other: set[str]) -> bool:
+    """Whether the lines in which two pages differ are versions of one text: most of their words are the same."""
+    words, others = set(" ".join(own).split()), set(" ".join(other).split())
+    return 2 * len(words & others) > len(words | others)
 
 
-def nearest_other(pages: list[tuple[str, str, list[str]]], order: Iterable[int]) -> list[int]:
-    """For each page, the last one before it in this order that has lines and another path; -1 if none."""
-    found, other, latest, place = [-1] * len(pages), -1, -1, None
+def nearest_unlike(pages: list[Page], order: Iterable[int]) -> list[int]:
+    """For each page, the last one of its host before it in this order that is not a copy of it; -1 if none.
+
+    Copies share lines, and one has no lines of its own or their own lines are
+    versions of one text.  Past a copy the search goes on from the page that
+    the copy itself was found unlike.  A page whose lines all lie in two unlike
+    pages is no copy of either: it has template lines only.
+    """
+    found, latest = [-1] * len(pages), -1
     for i in order:
-        if pages[i][:2] != place:
-            other, place = latest, pages[i][:2]
-        found[i] = other
-        if pages[i][2]:
-            latest = i
+        host, _, lines = pages[i]
+        if not lines:
+            continue
+        at, inside, mine = latest, False, set(lines)
+        while at >= 0 and pages[at][0] == host:
+            theirs = set(pages[at][2])
+            own, other = mine - theirs, theirs - mine
+            unlike = own == mine or (own and other and not same_text(own, other))
+            if unlike or (inside and not own):
+                found[i] = at
+                break
+            at, inside = found[at], not own
+        latest = i
     return found
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Task: text of pages that arrive ordered by host and path.
 
-    The neighbours of a page are the nearest ones before and after it with
-    another path: after it in the same batch, before it in any.
+    Pages are compared with earlier ones of any batch and later ones of their
+    own.  Those without a page to compare with wait for the next batch while it
+    may bring more of their host.
     """
-    earlier: list[tuple[str, str, list[str]]] = []
+
+    def texts(rows: pa.RecordBatch, found: list[list[str]]) -> pa.RecordBatch:
+        return rows.append_column("text", pa.array(["\n\n".join(lines) for lines in found], pa.string()))
+
+    earlier: list[Page] = []
+    waiting: list[Page] = []
+    held: pa.RecordBatch | None = None
     for batch in batches:
+        if not batch.num_rows:
+            continue
         hosts, paths = batch.column("host").to_pylist(), batch.column("path").to_pylist()
         read = [page_lines(html.as_py()) for html in batch.column("html")]
-        pages = earlier + [(host, path, lines) for host, path, lines in zip(hosts, paths, read, strict=True)]
-        before = nearest_other(pages, range(len(pages)))
-        after = nearest_other(pages, range(len(pages) - 1, -1, -1))
-        texts = []
-        for i, lines in enumerate(read, len(earlier)):
-            host, path, _ = pages[i]
-            near = [pages[k] for k in (before[i], after[i]) if 0 <= k < len(pages) and pages[k][0] == host]
+        rows = batch.drop_columns(["host", "path", "html"])
+        rows = rows if held is None else pa.concat_batches([held, rows])
+        first, pages = len(earlier), [*earlier, *waiting, *zip(hosts, paths, read, strict=True)]
+        before = nearest_unlike(pages, range(len(pages)))
+        after = nearest_unlike(pages, range(len(pages) - 1, -1, -1))
+        done, alone, found = [], [], []
+        for i in range(first, len(pages)):
+            host, path, lines = pages[i]
+            near = [pages[k] for k in (before[i], after[i]) if k >= 0]
+            if lines and not near and host == hosts[-1]:
+                alone.append(i)
+                continue
             near.sort(key=lambda page: -len(commonprefix([path, page[1]])))
-            texts.append("\n\n".join(without_template(lines, [page[2] for page in near])))
+            done.append(i - first)
+            found.append(without_template(lines, [page[2] for page in near]))
+        yield texts(rows.take(pa.array(done, pa.int64())), found)
+        held, waiting = rows.take(pa.array([i - first for i in alone], pa.int64())), [pages[i] for i in alone]
         latest = max((i for i, page in enumerate(pages) if page[2]), default=-1)
-        earlier = [pages[k] for k in sorted({latest, *before[-1:]} - {-1})]
-        kept = batch.drop_columns(["host", "path", "html"])
-        yield kept.append_column("text", pa.array(texts, pa.string()))
+        earlier = [pages[k] for k in sorted({latest, *before[latest:][:1]} - {-1, *alone})]
+    if held is not None:
+        yield texts(held, [lines for _, _, lines in waiting])
 
 
 def url_part(url: Column, pattern: str) -> Column:

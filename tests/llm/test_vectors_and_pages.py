@@ -103,6 +103,33 @@ def test_template_inside_marked_articles(texts):
     assert texts({path: article.format(body) for path, body in bodies.items()}) == bodies
 
 
+def test_copies_are_passed_over(texts):
+    """A run of copies, some with a changed line, is compared with the next page that is none."""
+    menu, end = "".join(f"<p>Menu entry {i}</p>" for i in range(5)), "<p>All rights reserved</p>"
+    story = [" ".join(f"word{i}x{k}" for k in range(20)) for i in range(4)]
+    runs = {f"a/{i}": [*story[:3], f"{story[3]} edition {i % 3}"] for i in range(7)}
+    bodies = runs | {"b/1": ["Something else happened today"]}
+    html = {path: menu + "".join(f"<p>{line}</p>" for line in lines) + end for path, lines in bodies.items()}
+    assert texts(html) == {path: "\n\n".join(lines) for path, lines in bodies.items()}
+
+
+def test_short_articles_in_large_templates(texts):
+    menu = "".join(f"<p>A long entry of the menu, number {i}</p>" for i in range(40))
+    bodies = {"a/1": "Rain is expected", "a/2": "Shops close early", "a/3": "Trains run again"}
+    assert texts({path: f"{menu}<p>{body}</p>" for path, body in bodies.items()}) == bodies
+
+
+def test_copies_in_many_batches(spark, texts):
+    """Copies wait for a page to compare with, also over several batches."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    try:
+        test_copies_are_passed_over(texts)
+        same = {f"a/{i}": "<p>Menu</p><p>Only text</p>" for i in range(5)}
+        assert texts(same) == dict.fromkeys(same, "Menu\n\nOnly text")
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
 def test_shared_lines():
     assert shared_lines(list("abcbd"), list("xabdb")) in ({0, 1, 4}, {0, 1, 3}, {0, 3, 4})
     assert shared_lines([], ["a"]) == shared_lines(["a"], []) == set()

@@ -3,7 +3,8 @@
 Iterative quantization learns rotations under which the signs of the
 coordinates make balanced binary codes.  The codes are cut into substrings, one
 hash table for each; vectors with a substring that differs in one bit at most
-meet in a bucket.  Those whose whole codes are close form clusters, and inside
+meet in a bucket.  Longer substrings, which larger tables need, are met less
+often, so the number of hash tables grows with them.  Vectors whose whole codes are close form clusters, and inside
 a cluster all vectors are compared by their original values.
 
 The rotations are fitted on at most ``MAX_SAMPLE`` vectors; every vector is
@@ -28,13 +29,25 @@ from patronage.session import checkpoint_root
 SIMILAR = 0.9
 MAX_SAMPLE = 20_000
 ITERATIONS = 30
-TABLES = 8
+#: Part of the pairs at the least similarity that is expected to meet in a bucket, whatever the number of vectors.
+EXPECTED_RECALL = 0.99
 MIN_KEY_BITS, MAX_KEY_BITS = 12, 32
-#: Codes are close up to this part of differing bits; at the least similarity 0.144 of them differ on average.
+#: Part of the bits that differ on average at the least similarity.
+DIFFERING = math.acos(SIMILAR) / math.pi
+#: Codes are close up to this part of differing bits.
 CLOSE = 0.25
+#: Index rows made at a time.
+INDEX_ROWS = 1 << 20
 BLOCK_VECTORS = 1500
 
 
+def tables_needed(key_bits: int) -> int:
+    """Number of hash tables with which pairs at the least similarity meet as often as expected."""
+    same = 1 - DIFFERING
+    meet = same**key_bits + key_bits * DIFFERING * same ** (key_bits - 1)
+    return math.ceil(math.log(1 - EXPECTED_RECALL) / math.log(1 - meet))
+
+
 def fit_rotations(sample: np.ndarray, n_bits: int, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """Centre and projection whose signs are balanced codes, by iterative quantization.
 
@@ -82,18 +95,21 @@ def _code_bytes(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), -1)
 
 
-def _index(key_bits: int):
+def _index(n_tables: int, key_bits: int):
     """Task: a row (bucket, code, node) for each table and each bit of its substring left open."""
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n_bits = n_tables * key_bits
         weights = 1 << np.arange(key_bits, dtype=np.int64)
-        tables = np.arange(TABLES * key_bits, dtype=np.int64).reshape(TABLES, key_bits) << MAX_KEY_BITS
+        tables = np.arange(n_bits, dtype=np.int64).reshape(n_tables, key_bits) << MAX_KEY_BITS
+        step = max(1, INDEX_ROWS // n_bits)
         for batch in batches:
-            if batch.num_rows:
-                bits = np.unpackbits(_code_bytes(batch.column("code")), axis=1)[:, : TABLES * key_bits]
-                parts = bits.reshape(len(bits), TABLES, key_bits) @ weights
-                buckets = (parts[:, :, None] & ~weights) | tables
-                rows = batch.take(pa.array(np.repeat(np.arange(len(bits)), TABLES * key_bits)))
+            for start in range(0, batch.num_rows, step):
+                part = batch.slice(start, step)
+                bits = np.unpackbits(_code_bytes(part.column("code")), axis=1)[:, :n_bits]
+                keys = bits.reshape(len(bits), n_tables, key_bits) @ weights
+                buckets = (keys[:, :, None] & ~weights) | tables
+                rows = part.take(pa.array(np.repeat(np.arange(len(bits)), n_bits)))
                 yield rows.append_column("bucket", pa.array(buckets.reshape(-1)))
 
     return index
@@ -173,16 +189,17 @@ def link_vectors(table: DataFrame) -> DataFrame:
     usable = usable.filter(F.size("embedding") == common.n)
 
     key_bits = min(MAX_KEY_BITS, max(MIN_KEY_BITS, math.ceil(math.log2(common["count"] + 1))))
+    n_tables = tables_needed(key_bits)
     sample = usable.orderBy(F.xxhash64("node"), "node").limit(MAX_SAMPLE).select("embedding").toArrow()
-    model = fit_rotations(_unit_rows(sample.column(0).combine_chunks()), TABLES * key_bits)
+    model = fit_rotations(_unit_rows(sample.column(0).combine_chunks()), n_tables * key_bits)
     codes = usable.select("embedding", "node").mapInArrow(
         _encode(spark.sparkContext.broadcast(model)), "node bigint, code binary"
     ).checkpoint()
     first = codes.groupBy("code").agg(F.min("node").alias("node"))
     equal = codes.join(first.withColumnRenamed("node", "b"), "code").select(F.col("node").alias("a"), "b")
-    index = first.mapInArrow(_index(key_bits), "code binary, node bigint, bucket bigint")
+    index = first.mapInArrow(_index(n_tables, key_bits), "code binary, node bigint, bucket bigint")
     met = index.repartition("bucket").sortWithinPartitions("bucket", "node")
-    close = met.mapInArrow(_meet(TABLES * key_bits), "a bigint, b bigint")
+    close = met.mapInArrow(_meet(n_tables * key_bits), "a bigint, b bigint")
     clusters = connected_components(equal.unionAll(close)).toDF("node", "cluster")
 
     members = clusters.select("cluster", "node", F.lit(1).cast("long").alias("size"))

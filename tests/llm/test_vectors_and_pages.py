@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from patronage.llm.page_text import page_text_job, shared_lines
-from patronage.llm.vector_links import link_vectors
+from patronage.llm.vector_links import _index, fit_rotations, link_vectors, tables_needed
 
 NAN, INF = float("nan"), float("inf")
 ODD = [
@@ -56,6 +57,38 @@ def test_stored_vectors(spark, mid_dir):
     assert all(row.kept == (i == row.component_id) for i, row in got.items())
 
 
+def similar_pairs(n: int, most: float = 0.95, dimensions: int = 64) -> np.ndarray:
+    """Vectors in pairs whose cosines lie evenly between 0.90 and ``most``; other vectors are far from them."""
+    rng = np.random.default_rng(7)
+    one, other = rng.normal(size=(2, n, dimensions))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= (other * one).sum(axis=1, keepdims=True) * one
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    cosine = np.linspace(0.9001, most, n)[:, None]
+    return np.stack([one, cosine * one + np.sqrt(1 - cosine**2) * other], axis=1).reshape(2 * n, dimensions)
+
+
+def test_links_near_the_threshold(spark):
+    vectors = similar_pairs(1500)
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id bigint, embedding array<double>")
+    got = {row.vec_id: row.component_id for row in link_vectors(table).collect()}
+    assert all(got[i] in (i, i - i % 2) for i in got)
+    assert sum(got[i] == i - 1 for i in range(1, len(got), 2)) >= 0.97 * len(got) / 2
+
+
+@pytest.mark.parametrize("key_bits", [12, 18, 22])
+def test_pairs_meet_at_every_table_size(key_bits):
+    """Substrings as long as those of millions of vectors still bring similar vectors together."""
+    n_tables, vectors = tables_needed(key_bits), similar_pairs(1000, most=0.901)
+    others = np.random.default_rng(8).normal(size=(5000, 64))
+    centre, projection = fit_rotations(others / np.linalg.norm(others, axis=1, keepdims=True), n_tables * key_bits)
+    codes = np.packbits((vectors - centre) @ projection >= 0, axis=1)
+    batch = pa.record_batch({"code": [code.tobytes() for code in codes], "node": np.arange(len(codes))})
+    buckets = np.concatenate([rows["bucket"].to_numpy() for rows in _index(n_tables, key_bits)([batch])])
+    one, other = buckets.reshape(len(vectors) // 2, 2, -1).transpose(1, 0, 2)
+    assert (one == other).any(axis=1).mean() >= 0.97
+
+
 def page(body: str) -> str:
     menu = "<div><p>Start</p><p>Offers of the week</p></div>"
     return f"<html><head><title>T</title></head><body>{menu}{body}<p>All rights reserved</p></body></html>"

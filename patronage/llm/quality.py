@@ -3,8 +3,9 @@
 Words and word pairs are hashed into a fixed number of features.  Two
 multinomial distributions over the features are counted: one over trusted
 documents, one over the whole corpus.  A document's score is the mean, over its
-features, of the log-likelihood ratio of the two; documents whose score is below
-a threshold are rejected, every time alike.
+features, of the log-likelihood ratio of the two.  Trusted documents are also
+scored with their own part left out of the first distribution; documents below a
+low quantile of these scores are rejected, every time alike.
 """
 
 from __future__ import annotations
@@ -19,10 +20,12 @@ from patronage.llm.texts import WHITE_SPACE_RUN, let, strip, words
 FEATURES = 1 << 14
 #: Added to the counts seen and expected in trusted text, so that rare features weigh little.
 SMOOTHING = 20.0
-#: Good documents left out of the fit score above -0.085 and most bad ones far below -0.1, at every corpus size tried.
-MIN_SCORE = -0.1
 #: The trusted distribution is fitted on at most this many labelled documents.
 MAX_TRUSTED = 20_000
+#: Trusted documents are left out of the fit in so many parts, one after the other.
+PARTS = 10
+#: Part of the trusted documents that may score below the least score.
+REJECTED = 0.01
 
 MEASURES = (
     "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "score", "base_failed", "kept",
@@ -51,25 +54,37 @@ def trusted_ids(labels: DataFrame) -> DataFrame:
     return good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_TRUSTED)
 
 
-def feature_weights(docs: DataFrame, labels: DataFrame) -> list[float]:
-    """Log-likelihood ratio of each feature, trusted text against the whole corpus.
+def fit_quality(docs: DataFrame, labels: DataFrame) -> tuple[list[float], float]:
+    """Log-likelihood ratio of each feature, trusted text against the whole corpus, and the least score to keep.
 
     Counts cover every document; the driver receives one row per feature.
-    Without trusted documents every weight is 0.
+    The spread of the scores depends on the size of the corpus, so the least
+    score is a quantile of what trusted documents score when they are left out.
+    Without trusted documents every weight is 0 and no score is too low.
     """
-    trusted = F.broadcast(trusted_ids(labels).withColumn("trusted", F.lit(1)))
-    hashed = docs.select("doc_id", "text").join(trusted, "doc_id", "left").select("trusted", _word_hashes().alias("hashes"))
+    part = F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(PARTS)).cast("int")
+    trusted = F.broadcast(trusted_ids(labels).withColumn("part", part))
+    texts = docs.select("doc_id", "text")
+    hashed = texts.join(trusted, "doc_id", "left").select("part", _word_hashes().alias("hashes"))
     counts = (
-        hashed.select("trusted", F.explode(_features(F.col("hashes"))).alias("feature"))
+        hashed.select("part", F.explode(_features(F.col("hashes"))).alias("feature"))
         .groupBy("feature")
-        .agg(F.count("*").alias("corpus"), F.count("trusted").alias("target"))
+        .agg(F.count("*").alias("corpus"), F.array(*[F.count_if(F.col("part") == k) for k in range(PARTS)]).alias("target"))
         .collect()
     )
-    share = sum(row.target for row in counts) / max(1, sum(row.corpus for row in counts))
-    weights = [0.0] * FEATURES
-    for row in counts:
-        weights[row.feature] = math.log((row.target + SMOOTHING) / (row.corpus * share + SMOOTHING))
-    return weights
+    total = max(1, sum(row.corpus for row in counts))
+
+    def weights(left_out: int | None = None) -> list[float]:
+        target = {row.feature: sum(n for k, n in enumerate(row.target) if k != left_out) for row in counts}
+        share, found = sum(target.values()) / total, [0.0] * FEATURES
+        for row in counts:
+            found[row.feature] = math.log((target[row.feature] + SMOOTHING) / (row.corpus * share + SMOOTHING))
+        return found
+
+    tables = [weight for k in range(PARTS) for weight in weights(k)]
+    unseen = score_quality(texts.join(trusted, "doc_id"), tables, -math.inf, F.col("part") * FEATURES)
+    least = unseen.filter("not base_failed").agg(F.percentile("score", F.lit(REJECTED))).first()[0]
+    return weights(), -math.inf if least is None else least
 
 
 def repeated_words(hashes: Column) -> Column:
@@ -111,33 +126,34 @@ def measures(text: Column, hashes: Column) -> dict[str, Column]:
     }
 
 
-def _quality(text: Column, hashes: Column, table: Column) -> Column:
+def _quality(text: Column, hashes: Column, table: Column, least: float, first: Column) -> Column:
     """All measures of a text with its score and verdict, as one struct."""
     score = let(
         _features(hashes),
-        lambda numbers: F.aggregate(numbers, F.lit(0.0), lambda total, n: total + F.get(table, n))
+        lambda numbers: F.aggregate(numbers, F.lit(0.0), lambda total, n: total + F.get(table, first + n))
         / F.greatest(F.size(numbers), F.lit(1)),
     )
     measured = F.struct(*[value.alias(name) for name, value in (measures(text, hashes) | {"score": score}).items()])
 
     def judged(m: Column) -> Column:
         failed = (m["n_words"] < MIN_WORDS) | (100 * m["n_repeat_words"] > MAX_REPEATED_PERCENT * m["n_words"])
-        return m.withField("base_failed", failed).withField("kept", ~failed & (m["score"] >= MIN_SCORE))
+        return m.withField("base_failed", failed).withField("kept", ~failed & (m["score"] >= least))
 
     return let(measured, judged)
 
 
-def score_quality(docs: DataFrame, weights: list[float]) -> DataFrame:
-    """Add the measures, base_failed, score and kept to documents.
+def score_quality(docs: DataFrame, weights: list[float], least: float, first: Column | None = None) -> DataFrame:
+    """Add the measures, base_failed, score and kept to documents; those that score below ``least`` are not kept.
 
     A null or empty text has no words, fails the limits and is not kept.  A text
     with one word is scored by that word alone.  Other columns pass through; a
-    column named like a result is replaced.
+    column named like a result is replaced.  ``first`` is the place of the first
+    feature's weight where there are several sets of weights.
     """
     table = F.split(F.lit(",".join(map(repr, weights))), ",").cast("array<double>")
     text = F.coalesce("text", F.lit(""))
     # One expression, so that no filter on a result makes Spark compute the hashes again for every word.
-    quality = let(_word_hashes(), lambda hashes: _quality(text, hashes, table))
+    quality = let(_word_hashes(), lambda hashes: _quality(text, hashes, table, least, F.lit(0) if first is None else first))
     scored = docs.select(F.struct("*").alias("_document"), quality.alias("_quality"))
     others = [name for name in docs.columns if name not in MEASURES]
     return scored.select(*[F.col("_document")[name].alias(name) for name in others], "_quality.*")
@@ -146,11 +162,11 @@ def score_quality(docs: DataFrame, weights: list[float]) -> DataFrame:
 def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that the quality rules keep, with their own columns only."""
     row = docs.select("doc_id", "text", F.struct("*").alias("document"))
-    return score_quality(row, feature_weights(docs, labels)).filter("kept").select("document.*")
+    return score_quality(row, *fit_quality(docs, labels)).filter("kept").select("document.*")
 
 
 def quality_rules_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document and say whether the quality rules keep it."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
-    return score_quality(docs, feature_weights(docs, labels)).drop("text")
+    return score_quality(docs, *fit_quality(docs, labels)).drop("text")

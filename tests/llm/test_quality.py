@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import re
 
-from patronage.llm.quality import keep_good_documents, quality_rules_job
+from pyspark.sql import functions as F
+
+from patronage.llm.quality import fit_quality, keep_good_documents, quality_rules_job, score_quality
 
 ODD = [
     None,
@@ -60,6 +62,17 @@ def test_labelled_documents(spark, mid_dir):
     assert good.join(kept, "doc_id", "left_semi").count() >= 0.97 * good.count()
 
 
+def test_threshold_follows_the_corpus(spark, data_root):
+    """In a larger corpus, whose scores lie closer together, labelled junk goes and unseen good documents stay."""
+    labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet").filter("doc_id is not null").dropDuplicates(["doc_id"])
+    docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet").select("doc_id", "text")
+    judged = score_quality(docs, *fit_quality(docs, labels.filter("doc_id % 2 = 0"))).filter("not base_failed")
+    unseen = judged.join(labels, "doc_id").filter("quality = 0 or (toxic = 0 and doc_id % 2 = 1)")
+    kept = {row.quality: row.kept for row in unseen.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
+    assert kept[0] <= 0.02
+    assert kept[1] >= 0.97
+
+
 def test_no_documents_and_no_labels(spark, documents):
     labels = spark.createDataFrame([], "doc_id bigint, quality int, toxic int")
     assert keep_good_documents(documents([]), labels).count() == 0

@@ -81,8 +81,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> tuple[list[float], float]
             found[row.feature] = math.log((target[row.feature] + SMOOTHING) / (row.corpus * share + SMOOTHING))
         return found
 
-    tables = [weight for k in range(PARTS) for weight in weights(k)]
-    unseen = score_quality(texts.join(trusted, "doc_id"), tables, -math.inf, F.col("part") * FEATURES)
+    tables = docs.sparkSession.createDataFrame([(k, weights(k)) for k in range(PARTS)], "part int, weights array<double>")
+    unseen = score_quality(texts.join(trusted, "doc_id").join(F.broadcast(tables), "part"), F.col("weights"), -math.inf)
     least = unseen.filter("not base_failed").agg(F.percentile("score", F.lit(REJECTED))).first()[0]
     return weights(), -math.inf if least is None else least
 
@@ -126,11 +126,11 @@ def measures(text: Column, hashes: Column) -> dict[str, Column]:
     }
 
 
-def _quality(text: Column, hashes: Column, table: Column, least: float, first: Column) -> Column:
+def _quality(text: Column, hashes: Column, table: Column, least: float) -> Column:
     """All measures of a text with its score and verdict, as one struct."""
     score = let(
         _features(hashes),
-        lambda numbers: F.aggregate(numbers, F.lit(0.0), lambda total, n: total + F.get(table, first + n))
+        lambda numbers: F.aggregate(numbers, F.lit(0.0), lambda total, n: total + F.get(table, n))
         / F.greatest(F.size(numbers), F.lit(1)),
     )
     measured = F.struct(*[value.alias(name) for name, value in (measures(text, hashes) | {"score": score}).items()])
@@ -142,18 +142,20 @@ def _quality(text: Column, hashes: Column, table: Column, least: float, first: C
     return let(measured, judged)
 
 
-def score_quality(docs: DataFrame, weights: list[float], least: float, first: Column | None = None) -> DataFrame:
+def score_quality(docs: DataFrame, weights: list[float] | Column, least: float) -> DataFrame:
     """Add the measures, base_failed, score and kept to documents; those that score below ``least`` are not kept.
 
     A null or empty text has no words, fails the limits and is not kept.  A text
     with one word is scored by that word alone.  Other columns pass through; a
-    column named like a result is replaced.  ``first`` is the place of the first
-    feature's weight where there are several sets of weights.
+    column named like a result is replaced.  The weights can be a column of the
+    documents.
     """
-    table = F.split(F.lit(",".join(map(repr, weights))), ",").cast("array<double>")
+    table = weights
+    if not isinstance(weights, Column):
+        table = F.split(F.lit(",".join(map(repr, weights))), ",").cast("array<double>")
     text = F.coalesce("text", F.lit(""))
     # One expression, so that no filter on a result makes Spark compute the hashes again for every word.
-    quality = let(_word_hashes(), lambda hashes: _quality(text, hashes, table, least, F.lit(0) if first is None else first))
+    quality = let(_word_hashes(), lambda hashes: _quality(text, hashes, table, least))
     scored = docs.select(F.struct("*").alias("_document"), quality.alias("_quality"))
     others = [name for name in docs.columns if name not in MEASURES]
     return scored.select(*[F.col("_document")[name].alias(name) for name in others], "_quality.*")

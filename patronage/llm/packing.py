@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -33,6 +34,9 @@ SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 #: How the byte-level vocabulary cuts a text before merging.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+#: White space that goes on for longer than the pattern search can follow.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
+
 
 def load_tokenizer(ranks: bytes):
     """Byte-pair encoder of a rank file's content; the text of a special token gives its id."""
@@ -43,6 +47,17 @@ def load_tokenizer(ranks: bytes):
     return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=merges, special_tokens=SPECIAL_TOKENS)
 
 
+def encode(tokenizer, text: str) -> list[int]:
+    """Ids of a text; very long white space is one piece, without its last character if a word follows."""
+    ids, start = [], 0
+    for space in LONG_SPACE.finditer(text):
+        end = space.end() - (space.end() < len(text))
+        ids += tokenizer.encode(text[start : space.start()], allowed_special="all")
+        ids += tokenizer._encode_single_piece(text[space.start() : end])
+        start = end
+    return ids + tokenizer.encode(text[start:], allowed_special="all")
+
+
 def _cut(ranks, length: int, keep_ids: bool):
     """Task: tokenize texts and cut the long ones; the first piece takes what is left over."""
 
@@ -51,7 +66,7 @@ def _cut(ranks, length: int, keep_ids: bool):
         for batch in batches:
             docs, rows, ids = batch.column("doc_id"), [], []
             for row, text in enumerate(batch.column("text")):
-                found = tokenizer.encode(text.as_py() or "", allowed_special="all")
+                found = encode(tokenizer, text.as_py() or "")
                 tokens = np.array([*found, SEPARATOR], "<u4")
                 start, end = 0, len(tokens) % length or length
                 piece = 0

@@ -39,6 +39,9 @@ ODD = [
     "é" * 20,
     "é" * 20,
     "long text with words " * 20000,
+    "before" + " " * 1_100_000 + "after",
+    "x" * 5000,
+    "x" * 4106 + "y" + "x" * 893,
     PROSE,
 ]
 IDS = [*range(len(ODD) - 1), 6]
@@ -105,7 +108,7 @@ def test_similar_documents(spark, folder):
 
 def test_one_of_each_group_stays(documents):
     kept = one_of_each_group(documents(ODD, IDS))
-    assert sorted(row.doc_id for row in kept.collect()) == [0, 1, 2, 3, 4, 5, 6, 9, 11, 12, 13, 14, 16]
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 1, 2, 3, 4, 5, 6, 9, 11, 12, 13, 14, 16, 17, 18, 19]
     assert kept.columns == documents([]).columns
 
 

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from compare import assert_same_rows, duck
-from patronage.plans import ingest, lifetime, profile, segment_reports, segmentation
+from patronage.plans import ingest, lifetime, profile, sales, segment_reports, segmentation
 
 CASES = [
     (segmentation, "rfm_segmentation"),
@@ -28,6 +28,12 @@ CASES = [
     (lifetime, "lifetime_summary"),
     (lifetime, "expected_order_value"),
     (ingest, "customer_metrics_upsert"),
+] + [
+    (sales, name)
+    for name in [
+        "net_customer_spend", "product_affinity", "cross_sell_recommendations", "cohort_retention",
+        "discount_against_usual_price", "product_catalogue",
+    ]
 ] + [
     (profile, name)
     for name in [

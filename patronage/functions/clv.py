@@ -144,3 +144,12 @@ def order_value_col(x: Column, m: Column, p: Column, q: Column, gamma: Column) -
     """Expected spend per purchase as a JVM-side expression; null where p x + q <= 1."""
     denom = p * x + q - 1
     return F.when(denom > 0, p * (gamma + x * m) / denom)
+
+
+def alive_probability_col(x: Column, t_x: Column, T_: Column, r: Column, alpha: Column, a: Column, b: Column) -> Column:
+    """Probability that a customer has not dropped out, given x purchases up to t_x within T_.
+
+    The odds are taken in logarithms; beyond the range of a double the probability is 0.
+    """
+    odds_against = F.log(a / (b + x - 1)) + (r + x) * (F.log(alpha + T_) - F.log(alpha + t_x))
+    return 1 / (1 + F.exp(odds_against))

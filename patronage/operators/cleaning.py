@@ -52,7 +52,13 @@ def outlier_fences(
     percentiles come from a single histogram pass.
     """
     by = list(by)
-    stacked = lines.select(
+    stacked = stack_columns(lines, columns, by)
+    return limits_of(stacked, by, lower_q=lower_q, upper_q=upper_q, factor=factor)
+
+
+def stack_columns(lines: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """One row (column_name, value) for each of the columns of a line, after its ``by`` columns."""
+    return lines.select(
         *by,
         F.explode(
             F.array(
@@ -63,7 +69,21 @@ def outlier_fences(
             )
         ).alias("_kv"),
     ).select(*by, "_kv.column_name", "_kv.value")
-    q = exact_quantiles(stacked, "value", [lower_q, upper_q], by=[*by, "column_name"], names=["p01", "p99"])
+
+
+def limits_of(
+    stacked: DataFrame,
+    by: Sequence[str],
+    *,
+    weight: str | None = None,
+    lower_q: float = 0.01,
+    upper_q: float = 0.99,
+    factor: float = 1.5,
+) -> DataFrame:
+    """The limits of ``outlier_fences`` from stacked values, each counted ``weight`` times."""
+    q = exact_quantiles(
+        stacked, "value", [lower_q, upper_q], by=[*by, "column_name"], names=["p01", "p99"], weight=weight
+    )
     d = F.col("p99") - F.col("p01")
     return q.select(
         *by,

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.lines import money_sum, ts_literal, whole_days_between
@@ -36,8 +36,11 @@ def rfm_metrics(lines: DataFrame, as_of: str | dt.datetime = DEFAULT_AS_OF, *, b
     )
 
 
-def summarise_lifetime(capped: DataFrame, as_of: str | dt.datetime, *, by: Sequence[str] = ()) -> DataFrame:
-    """Lifetime summary of already capped lines (``quantity`` and ``price`` as doubles)."""
+def summarise_lifetime(capped: DataFrame, as_of: str | dt.datetime | Column, *, by: Sequence[str] = ()) -> DataFrame:
+    """Lifetime summary of already capped lines (``quantity`` and ``price`` as doubles).
+
+    ``as_of`` may be one of the ``by`` columns, for summaries at several dates."""
+    end = as_of if isinstance(as_of, Column) else ts_literal(as_of)
     agg = capped.groupBy(*by, "customer_id").agg(
         F.min("invoice_date").alias("first"),
         F.max("invoice_date").alias("last"),
@@ -49,7 +52,7 @@ def summarise_lifetime(capped: DataFrame, as_of: str | dt.datetime, *, by: Seque
         *by,
         "customer_id",
         (whole_days_between(F.col("first"), F.col("last")) / F.lit(7.0)).alias("recency"),
-        (whole_days_between(F.col("first"), ts_literal(as_of)) / F.lit(7.0)).alias("tenure"),
+        (whole_days_between(F.col("first"), end) / F.lit(7.0)).alias("tenure"),
         F.col("frequency").cast("bigint").alias("frequency"),
         monetary.alias("monetary"),
     )

@@ -38,16 +38,20 @@ def exact_quantiles(
     *,
     by: Sequence[str] = (),
     names: Sequence[str] | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """One row per ``by`` group with ``n`` (values counted) and one double column per probability.
 
-    Nulls and NaN are ignored; repeated values count each time.
+    Nulls and NaN are ignored; repeated values count each time, and a row counts as often
+    as its ``weight`` says, if one is named.
     """
     by = list(by)
     names = list(names) if names else quantile_names(probs)
     v = F.col(value) if isinstance(value, str) else value
-    base = df.select(*by, v.cast("double").alias("_v")).filter(F.col("_v").isNotNull() & ~F.isnan("_v"))
-    hist = base.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    times = F.col(weight) if weight else F.lit(1)
+    base = df.select(*by, v.cast("double").alias("_v"), times.cast("bigint").alias("_w"))
+    base = base.filter(F.col("_v").isNotNull() & ~F.isnan("_v"))
+    hist = base.groupBy(*by, "_v").agg(F.sum("_w").alias("_c"))
     pos = with_positions(hist, ["_v"], weight="_c", by=by)
     first, last = F.col("_pos"), F.col("_pos") + F.col("_c") - 1
     any_cover = F.lit(False)

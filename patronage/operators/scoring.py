@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.functions.clv import (
+    alive_probability_col,
     MONTHLY_DISCOUNT,
     WEEKS_PER_MONTH,
     clv_curve_col,
@@ -70,6 +71,15 @@ def expected_purchases(
     )
 
 
+def alive_probability(summary: DataFrame, params: DataFrame | Sequence[Mapping]) -> DataFrame:
+    """Probability per customer and parameter set that the customer has not dropped out (``p_alive``)."""
+    rows = with_param_sets(summary, params, PURCHASE_PARAMS)
+    alive = alive_probability_col(
+        F.col("frequency"), F.col("recency"), F.col("tenure"), *[F.col(c) for c in PURCHASE_PARAMS]
+    )
+    return rows.select("customer_id", "param_set", alive.alias("p_alive"))
+
+
 def expected_order_value(summary: DataFrame, params: DataFrame | Sequence[Mapping]) -> DataFrame:
     """Expected spend per future purchase per customer and parameter set (null where undefined)."""
     rows = with_param_sets(summary, params, SPEND_PARAMS)

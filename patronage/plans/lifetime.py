@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from patronage.operators import scoring
 from patronage.operators.cleaning import capped_lines, lifetime_lines, outlier_fences
 from patronage.operators.customers import DEFAULT_AS_OF, DEFAULT_COUNTRY, lifetime_summary
-from patronage.operators.positions import join_small
 from patronage.plans.sql_fragments import COMPLETE_SQL
 from patronage.session import checkpoint_root
 from patronage.sources.tables import read_invoice_lines, read_model_params
@@ -61,6 +60,12 @@ def lifetime_value_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.lifetime_values(summary_of(spark, data_dir), read_model_params(spark, data_dir))
 
 
+def alive_probability_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that a repeat UK customer still buys, per stored parameter set."""
+    summary = lifetime_summary(read_invoice_lines(spark, data_dir), DEFAULT_AS_OF, DEFAULT_COUNTRY)
+    return scoring.alive_probability(summary, read_model_params(spark, data_dir))
+
+
 def clv_horizon_grid_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lifetime value at every monthly horizon 1..24, per customer and stored parameter set."""
     return scoring.lifetime_value_grid(summary_of(spark, data_dir), read_model_params(spark, data_dir), 24)
@@ -192,3 +197,11 @@ SELECT s.customer_id, m.param_set,
        THEN m.p * (m.gamma + s.frequency * s.monetary) / (m.p * s.frequency + m.q - 1) END AS expected_average_profit
 FROM s, model_params m
 """
+
+ALIVE_PROBABILITY_SQL = f"""
+WITH summary AS ({LIFETIME_SUMMARY_SQL})
+SELECT customer_id, param_set, 1 / (1 + exp(least(700,
+    ln(a / (b + frequency - 1)) + (r + frequency) * ln((alpha + tenure) / (alpha + recency))
+))) AS p_alive
+FROM summary, model_params
+"""

@@ -107,12 +107,12 @@ def month_starts(first: dt.date, last: dt.date) -> list[dt.date]:
     return out
 
 
-def monthly_snapshots(lines: DataFrame, rules, as_ofs: list[dt.date]) -> tuple[DataFrame, DataFrame]:
-    """Segment sizes at midnight of each given month start, over lines dated before it.
+def score_snapshots(lines: DataFrame, rules, as_ofs: list[dt.date]) -> tuple[DataFrame, DataFrame]:
+    """Scored customers at midnight of each given month start, over lines dated before it.
 
     Lines are reduced once to (customer, month) and (customer, invoice) rows; each
     reduced row then feeds every later snapshot, so all snapshots are scored in one
-    grouped pass (edges and ranks computed per snapshot).  Returns the counts and a
+    grouped pass (edges and ranks computed per snapshot).  Returns the customers and a
     report of snapshots left out.
     """
     spark = lines.sparkSession
@@ -143,7 +143,12 @@ def monthly_snapshots(lines: DataFrame, rules, as_ofs: list[dt.date]) -> tuple[D
         "frequency",
         "monetary",
     )
-    scored, report = score_rfm_by(metrics, rules, ["as_of"], min_customers=2)
+    return score_rfm_by(metrics, rules, ["as_of"], min_customers=2)
+
+
+def monthly_snapshots(lines: DataFrame, rules, as_ofs: list[dt.date]) -> tuple[DataFrame, DataFrame]:
+    """Segment sizes and spend at each given month start, and a report of snapshots left out."""
+    scored, report = score_snapshots(lines, rules, as_ofs)
     counts = scored.groupBy("as_of", "segment").agg(
         F.count(F.lit(1)).alias("customers"), F.sum("monetary").alias("monetary_sum")
     )

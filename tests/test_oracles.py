@@ -27,6 +27,7 @@ CASES = [
     (lifetime, "capped_lines"),
     (lifetime, "lifetime_summary"),
     (lifetime, "expected_order_value"),
+    (lifetime, "alive_probability"),
     (ingest, "customer_metrics_upsert"),
 ] + [
     (sales, name)

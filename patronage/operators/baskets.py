@@ -92,11 +92,24 @@ def recommend(bought: DataFrame, pairs: DataFrame, count: int = 5) -> DataFrame:
     ``bought`` has (customer_id, stock_code) rows and ``pairs`` those of ``product_affinity``.  A
     product scores its highest confidence among those the customer bought; ``because_of`` is the
     product that gives it.  Ties go by ascending code, and products once bought are left out.
+
+    Of a product's partners, best first, only as many can be recommended as the customer owns
+    products, plus ``count``: if more came before one, ``count`` of them would be new and better.
     """
     owned = bought.select("customer_id", "stock_code").distinct()
-    reason = F.struct((-F.col("confidence")).alias("score"), F.col("stock_code").alias("because_of"))
-    proposed = owned.join(pairs.select("stock_code", "other_stock_code", "confidence"), "stock_code").select(
-        "customer_id", F.col("other_stock_code").alias("stock_code"), reason.alias("reason"), F.lit(False).alias("owned")
+    partner = F.struct((-F.col("confidence")).alias("score"), F.col("other_stock_code").alias("code"))
+    partners = pairs.groupBy("stock_code").agg(F.sort_array(F.collect_list(partner)).alias("partners"))
+    sizes = owned.groupBy("customer_id").agg(F.count("*").cast("int").alias("n_owned"))
+    proposed = (
+        owned.join(sizes, "customer_id")
+        .join(partners, "stock_code")
+        .withColumn("partner", F.explode(F.slice("partners", F.lit(1), F.col("n_owned") + count)))
+        .select(
+            "customer_id",
+            F.col("partner.code").alias("stock_code"),
+            F.struct("partner.score", F.col("stock_code").alias("because_of")).alias("reason"),
+            F.lit(False).alias("owned"),
+        )
     )
     known = owned.select(
         "customer_id", "stock_code", F.lit(None).cast(proposed.schema["reason"].dataType).alias("reason"), F.lit(True).alias("owned")

@@ -11,8 +11,9 @@ from patronage.operators.customers import DEFAULT_AS_OF, DEFAULT_COUNTRY, rfm_me
 from patronage.operators.positions import rank_bin, with_positions
 from patronage.operators.quantiles import CoincidingEdges, bin_from_edges
 from patronage.operators.segments import load_rules, rfm_code, segment_label
+from patronage.operators.summaries import period_figures, read_month_summaries, store_month_summaries
 from patronage.plans.profile import NUMERIC_COLUMNS, PROFILE_QUANTILES_FOR_APPROX
-from patronage.session import checkpoint_root
+from patronage.session import checkpoint_root, table_dir
 from patronage.sources.tables import read_invoice_lines, read_segment_rules
 
 # Rank error of approximate score edges: n / accuracy.
@@ -67,3 +68,10 @@ def approx_rfm_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_rfm_scores(metrics, rules).select(
         "customer_id", "recency", "frequency", "monetary", "recency_score", "frequency_score", "monetary_score", "segment"
     )
+
+
+def monthly_sketches_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products, customers, prices and quantities of every period, from one stored summary per month."""
+    path = table_dir(spark, data_dir, "month_summaries")
+    store_month_summaries(read_invoice_lines(spark, data_dir), path)
+    return period_figures(read_month_summaries(spark, path))

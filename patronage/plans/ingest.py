@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from patronage.functions.lines import nan_to_null, ts_literal
 from patronage.operators.upsert import CustomerMetricsStore
 from patronage.plans.sql_fragments import COMPLETE_SQL
-from patronage.session import checkpoint_root, work_dir
+from patronage.session import checkpoint_root, table_dir, work_dir
 from patronage.sources import workbook
 from patronage.sources.tables import INVOICE_LINE_SCHEMA, conform, read_invoice_lines, read_sheet_rows, table_path
 
@@ -20,12 +20,14 @@ def _parsed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def workbook_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed invoice lines from uploaded workbook rows, written with their quarantine; returns the lines."""
-    _, parsed = _parsed(spark, data_dir)
-    root = work_dir(spark, "workbook-ingest")
-    workbook.write_ingest(parsed, f"{root}/lines", f"{root}/rejects")
-    lines = workbook.accepted_lines(parsed)
-    return spark.read.schema(lines.schema).parquet(f"{root}/lines").select(*workbook.LINE_COLUMNS)
+    """Typed invoice lines from uploaded workbook rows, stored with their quarantine; returns the lines.
+
+    The table stays in one place per data folder, and a rerun replaces the workbooks it reads.
+    """
+    rows = read_sheet_rows(spark, data_dir)
+    path = table_dir(spark, data_dir, "workbook_rows")
+    workbook.store_sheets(rows, path)
+    return workbook.accepted_lines(workbook.read_sheets(spark, path).join(rows.select("file_name").distinct(), "file_name", "left_semi"))
 
 
 def workbook_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,14 +55,14 @@ def load_line_table(lines: DataFrame, path: str) -> DataFrame:
         *[nan_to_null(c) if c == "price" else F.col(c) for c in checked.columns],
         F.trunc("invoice_date", "month").alias("invoice_month"),
     )
-    typed.write.mode("overwrite").partitionBy("invoice_month").parquet(path)
+    typed.hint("rebalance", "invoice_month").write.mode("overwrite").partitionBy("invoice_month").parquet(path)
     return lines.sparkSession.read.parquet(path)
 
 
 def line_table_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw invoice lines loaded into a typed table partitioned by month; returns the table read back."""
     raw = spark.read.parquet(table_path(data_dir, "invoice_lines"))
-    out = load_line_table(raw, work_dir(spark, "line-table"))
+    out = load_line_table(raw, table_dir(spark, data_dir, "invoice_lines"))
     return out.select(*[f.name for f in LINES_TABLE_SCHEMA.fields], "invoice_month")
 
 

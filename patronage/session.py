@@ -8,6 +8,7 @@ the session runs in local mode, as in tests.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -40,6 +41,11 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/patronage/{purpose}/{uuid.uuid4().hex}"
 
 
+def table_dir(spark: SparkSession, source: str, name: str) -> str:
+    """The folder of a table loaded from ``source``; the same for every run, so that a rerun replaces it."""
+    return f"{checkpoint_root(spark)}/patronage/tables/{hashlib.sha256(source.encode()).hexdigest()[:16]}/{name}"
+
+
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

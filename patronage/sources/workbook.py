@@ -11,10 +11,13 @@ with the first failing field as its reason.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from patronage.operators.positions import join_small
+from patronage.session import checkpoint_root, path_exists
+from patronage.sources.tables import SHEET_ROWS_SCHEMA, SOURCE_SCHEMA
 
 # Header spellings (lower case, spaces removed) of each line field.
 HEADER_NAMES = {
@@ -39,6 +42,10 @@ LINE_COLUMNS = [
 ]
 SHEET_KEY = ["file_name", "sheet_name"]
 
+STORED_SCHEMA = T.StructType(
+    [*SHEET_ROWS_SCHEMA.fields, *SOURCE_SCHEMA.fields, T.StructField("status", T.StringType()), T.StructField("reason", T.StringType())]
+)
+
 
 def header_positions(rows: DataFrame) -> DataFrame:
     """Per sheet: the 1-based cell position of every field named in its header row (null if absent)."""
@@ -161,14 +168,39 @@ def load_summary(rows: DataFrame, parsed: DataFrame) -> DataFrame:
     )
 
 
-def write_ingest(parsed: DataFrame, lines_path: str, rejects_path: str) -> None:
-    """Write accepted lines and quarantined rows, partitioned by file; a rerun on the same files
-    replaces only those files' earlier output."""
-    for df, path in ((accepted_lines(parsed), lines_path), (rejected_rows(parsed), rejects_path)):
-        (
-            df.repartition("file_name")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("file_name")
-            .parquet(path)
-        )
+def sheet_table(rows: DataFrame) -> DataFrame:
+    """Every row of the workbooks as it is stored: raw cells, typed fields, ``status`` and ``reason``.
+
+    Header rows have the status 'header'.  They are kept for rows that arrive later, and so
+    that a workbook without data rows still replaces what was stored of it.
+    """
+    headers = rows.filter("row_number = 1").withColumn("status", F.lit("header"))
+    stored = parse_rows(rows).unionByName(headers, allowMissingColumns=True)
+    return stored.select(*[field.name for field in STORED_SCHEMA.fields])
+
+
+def store_sheets(rows: DataFrame, path: str, *, parts: bool = False) -> None:
+    """Parse workbook rows into the table at ``path``, which is partitioned by workbook.
+
+    What was stored of the same workbooks is replaced, quarantined rows included.  With ``parts``
+    the rows are parts of workbooks: stored rows stay unless they arrive again, and all rows are
+    parsed anew, as the header may come in any part.
+    """
+    spark = rows.sparkSession
+    if parts and path_exists(spark, path):
+        names = [row["file_name"] for row in rows.select("file_name").distinct().collect()]
+        stored = read_sheets(spark, path).filter(F.col("file_name").isin(names)).select(*rows.columns)
+        rows = stored.join(rows, [*SHEET_KEY, "row_number"], "left_anti").unionByName(rows)
+    checkpoint_root(spark)
+    table = sheet_table(rows.checkpoint()).hint("rebalance", "file_name")
+    (
+        table.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("file_name")
+        .parquet(path)
+    )
+
+
+def read_sheets(spark: SparkSession, path: str) -> DataFrame:
+    """The stored table; ``accepted_lines`` and ``rejected_rows`` pick its lines and its quarantine."""
+    return spark.read.schema(STORED_SCHEMA).parquet(path)

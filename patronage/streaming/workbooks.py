@@ -1,10 +1,10 @@
 """Workbook uploads ingested as they arrive.
 
-Each arriving file holds the cell rows of complete workbooks.  A micro-batch is
-parsed exactly like the batch ingest and written with dynamic partition
-overwrite by workbook file, so a batch replayed after a restart replaces its
-own earlier output instead of adding to it; the file source's checkpoint
-records which uploads were processed.
+An upload holds the cell rows of workbooks or of parts of them, in any order.
+A micro-batch is parsed exactly like the batch ingest, together with the rows
+of the same workbooks that came before, and replaces those workbooks in the
+table.  A batch replayed after a restart thus stores the same rows again; the
+file source's checkpoint records which uploads were processed.
 """
 
 from __future__ import annotations
@@ -20,11 +20,11 @@ def upload_stream(spark: SparkSession, folder: str, *, max_files_per_trigger: in
     return spark.readStream.schema(SHEET_ROWS_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger).parquet(folder)
 
 
-def ingest_uploads(stream: DataFrame, lines_path: str, rejects_path: str, checkpoint: str) -> StreamingQuery:
-    """Parse every arriving upload into the typed lines table and the quarantine table."""
+def ingest_uploads(stream: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
+    """Parse every arriving upload into the table of workbook rows at ``path``, quarantine included."""
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
-        workbook.write_ingest(workbook.parse_rows(batch), lines_path, rejects_path)
+        workbook.store_sheets(batch, path, parts=True)
 
     return (
         stream.writeStream.foreachBatch(handle)

@@ -6,8 +6,8 @@ apart, so it grows with lapses and not with purchases.  A timer reports the
 lapse without waiting for another line.  A late line may join two spells: the
 report between them is then withdrawn.
 
-The clock is the time at which lines were loaded, so lines must arrive in about
-that order; how long before they were invoiced does not matter.
+The clock is the latest time at which a line was loaded.  It only decides when a
+lapse is reported: lines that arrive out of order count like any other.
 """
 
 from __future__ import annotations
@@ -56,10 +56,8 @@ def _follow(gap: int):
         starts, ends = list(starts), list(ends)
         before = lapses(starts, ends, reported)
         for batch in batches if not state.hasTimedOut else ():
-            for at in batch["at"].dropna().drop_duplicates():
+            for at in batch["at"].drop_duplicates():
                 add_purchase(starts, ends, int(at), gap)
-        if not ends:
-            return
         clock = 1000 * state.getCurrentWatermarkMs()
         reported = ends[-1] + gap < clock
         after = lapses(starts, ends, reported)
@@ -69,8 +67,9 @@ def _follow(gap: int):
             state.setTimeoutTimestamp((ends[-1] + gap) // 1000 + 1)
         rows = [(key[0], p, back, False, version) for p, back in after.items() if (p, back) not in before.items()]
         rows += [(key[0], p, None, True, version) for p in before if p not in after]
-        changes = pd.DataFrame(rows, columns=["customer_id", "last_purchase_at", "returned_at", "withdrawn", "version"])
-        yield changes.astype({"returned_at": "Int64"})
+        if rows:
+            names = ["customer_id", "last_purchase_at", "returned_at", "withdrawn", "version"]
+            yield pd.DataFrame(rows, columns=names).astype({"returned_at": "Int64"})
 
     return follow
 
@@ -83,11 +82,15 @@ def lapse_stream(lines: DataFrame, path: str, checkpoint: str, gap: dt.timedelta
     epoch = ts_literal("1970-01-01 00:00:00")
     clock = F.timestamp_micros(micros_between(epoch, F.col("loaded_at")))
     purchase = is_complete() & ~is_cancelled() & (F.col("quantity") > 0)
-    at = F.when(purchase, micros_between(epoch, F.col("invoice_date")))
-    timed = lines.select("customer_id", at.alias("at"), clock.alias("clock")).withWatermark("clock", "0 seconds")
-    # The condition names the clock so that it is not tested before the clock is read.
-    bought = timed.filter((F.col("at").isNotNull() & F.col("clock").isNotNull()) | F.col("clock").isNull())
-    changes = bought.groupBy("customer_id").applyInPandasWithState(
+    at = micros_between(epoch, F.col("invoice_date"))
+    nothing = F.lit(None).cast("bigint")
+    # Every line moves the clock in a row of its own.  Purchases have no time on the clock, as
+    # Spark would drop those behind it.
+    tick = F.struct(nothing.alias("customer_id"), nothing.alias("at"), clock.alias("clock"))
+    bought = F.struct("customer_id", at.alias("at"), F.lit(None).cast("timestamp").alias("clock"))
+    timed = lines.select(F.explode(F.when(purchase, F.array(tick, bought)).otherwise(F.array(tick))).alias("row")).select("row.*")
+    purchases = timed.withWatermark("clock", "0 seconds").filter("clock IS NULL")
+    changes = purchases.groupBy("customer_id").applyInPandasWithState(
         _follow(gap // dt.timedelta(microseconds=1)), CHANGES, STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
     return (

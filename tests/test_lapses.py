@@ -45,3 +45,5 @@ def test_reports_are_made_once_and_withdrawn(spark, tmp_path):
     # A late line refutes the first lapse of customer 2; customer 1 comes back.
     returned = START + dt.timedelta(days=103)
     assert load((2, 60, 103), (1, 103, 103)) == (4, [(1, 10, returned)])
+    # A file that was held up holds lines loaded long before.
+    assert load((1, 60, 61)) == (5, [])

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from patronage.session import checkpoint_root
 
+#: Links that a task takes at least, where there are so many; small tables would else leave thousands of tiny files.
+LINKS_PER_TASK = 1 << 18
+
 
 def _fingerprint(links: DataFrame) -> tuple[int, int]:
     """Row count and order-free hash of a table of distinct links."""
@@ -14,8 +17,8 @@ def _fingerprint(links: DataFrame) -> tuple[int, int]:
     return row[0], row[1]
 
 
-def _to_smallest(links: DataFrame, upward: bool) -> DataFrame:
-    """Link neighbours of each node to the smallest node around it.
+def _to_smallest(links: DataFrame, upward: bool, n_tasks: int) -> DataFrame:
+    """Link neighbours of each node to the smallest node around it, in at most ``n_tasks`` partitions.
 
     ``upward`` moves the larger neighbours, otherwise the smaller ones and the
     node itself.  Taken in turn the two steps turn every component into a star
@@ -29,7 +32,7 @@ def _to_smallest(links: DataFrame, upward: bool) -> DataFrame:
         smallest = links.groupBy("a").agg(F.min("b").alias("low"))
         moved = links.join(smallest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         moved = moved.filter("a <> b").unionAll(smallest.select("a", F.col("low").alias("b")))
-    return moved.distinct()
+    return moved.coalesce(n_tasks).distinct().coalesce(n_tasks)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -49,7 +52,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     )
     mark = _fingerprint(current)
     while mark[0]:
-        current = _to_smallest(_to_smallest(current, upward=True), upward=False).checkpoint()
+        n_tasks = max(1, mark[0] // LINKS_PER_TASK)
+        current = current.coalesce(n_tasks)
+        current = _to_smallest(_to_smallest(current, True, n_tasks), False, n_tasks).checkpoint()
         previous, mark = mark, _fingerprint(current)
         if mark == previous:
             break

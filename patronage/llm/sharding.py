@@ -21,33 +21,57 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 N_SHARDS = 24
 BLOCK_ROWS = 1 << 20
 CELL_ROWS = 1 << 20
-#: NumPy draws exactly up to this many rows; larger shares use the normal limit.
-EXACT_ROWS = 10**9
+#: NumPy draws without return from fewer rows than this.
+NUMPY_ROWS = 10**9
 
 
 def read_with_places(spark: SparkSession, path: str) -> DataFrame:
-    """Stored rows with ``block``, a struct (file, number), and ``row``, the place in that block."""
+    """Stored rows with ``block``, a struct (file, number), and ``row``, the place in that block.
+
+    Stored columns with these two names are left out.
+    """
     at = F.col("_metadata.row_index")
     block = F.struct(F.col("_metadata.file_path").alias("file"), F.floor(at / BLOCK_ROWS).alias("number"))
-    return spark.read.parquet(path).select("*", block.alias("block"), (at % BLOCK_ROWS).alias("row"))
+    rows = spark.read.parquet(path)
+    columns = [name for name in rows.columns if name not in ("block", "row")]
+    return rows.select(*columns, block.alias("block"), (at % BLOCK_ROWS).alias("row"))
+
+
+def draw_first(rng: np.random.Generator, first: int, second: int, n: int) -> int:
+    """How many of n rows, drawn without return from two groups, come from the first.
+
+    Where there are too many rows for NumPy, each is taken by itself with
+    probability n / total.  Those taken are a uniform choice of their number, and
+    stay one when the few too many are drawn from them, or the few missing ones
+    from the rest.
+    """
+    total = first + second
+    if total < NUMPY_ROWS:
+        return int(rng.hypergeometric(first, second, n))
+    of_first, of_second = (int(rng.binomial(size, n / total)) for size in (first, second))
+    excess = of_first + of_second - n
+    if excess > 0:
+        return of_first - draw_first(rng, of_first, of_second, excess)
+    if excess < 0:
+        return of_first + draw_first(rng, first - of_first, second - of_second, -excess)
+    return of_first
 
 
 def draw_share(rng: np.random.Generator, cells: np.ndarray, n: int) -> np.ndarray:
     """How many of n rows, drawn without return, fall to each cell."""
     total = int(cells.sum())
-    if total < EXACT_ROWS:
+    if total < NUMPY_ROWS:
         return rng.multivariate_hypergeometric(cells, n, method="marginals")
     share = np.zeros_like(cells)
     for i, size in enumerate(map(int, cells)):
-        rest = total - size
-        mean = n * size / total
-        spread = (mean * (rest / total) * ((total - n) / max(1, total - 1))) ** 0.5
-        share[i] = min(max(round(rng.normal(mean, spread)), n - rest, 0), size, n)
-        total, n = rest, n - int(share[i])
+        total -= size
+        share[i] = draw_first(rng, size, total, n)
+        n -= int(share[i])
     return share
 
 
@@ -130,23 +154,26 @@ def _settle(cells: np.ndarray, shards: np.ndarray, firsts: np.ndarray, seed: int
 def shuffle_into_shards(placed: DataFrame, n_shards: int = N_SHARDS, seed: int = 0) -> DataFrame:
     """Rows from ``read_with_places`` with their ``shard`` and gapless ``slot`` in it.
 
-    All columns pass through, null or not; repeated rows are separate rows.  An
-    empty table gives an empty result.  Input columns named block, row, cell,
-    place, shard or slot must be renamed before.
+    All columns pass through, null or not, whatever their names, but for shard and
+    slot, which are replaced; repeated rows are separate rows.  An empty table
+    gives an empty result.
     """
-    spark = placed.sparkSession
     counted = placed.groupBy("block").count().select("block.*", "count").orderBy("file", "number").collect()
     blocks = {(row.file, row.number): i for i, row in enumerate(counted)}
     starts = np.concatenate([[0], np.cumsum([row["count"] for row in counted])]).astype(np.int64)
     cells, shards, firsts = cell_sizes(int(starts[-1]), n_shards)
-    columns = [field for field in placed.schema if field.name not in ("block", "row")]
-    shape = spark.createDataFrame([], placed.select(*[f.name for f in columns]).schema)
-    dealt = placed.mapInArrow(
-        _deal(blocks, starts, cells, seed), shape.selectExpr("*", "0 AS cell", "0L AS place").schema
-    )
-    return dealt.repartition("cell").mapInArrow(
-        _settle(cells, shards, firsts, seed), shape.selectExpr("*", "0 AS shard", "0L AS slot").schema
-    )
+    columns = [name for name in placed.columns if name not in ("block", "row", "shard", "slot")]
+    packed = placed.select(F.struct(*columns).alias("document"), "block", "row")
+
+    def shape(**added: str) -> StructType:
+        fields = StructType([packed.schema["document"]])
+        for name, kind in added.items():
+            fields = fields.add(name, kind)
+        return fields
+
+    dealt = packed.mapInArrow(_deal(blocks, starts, cells, seed), shape(cell="integer", place="long"))
+    settled = dealt.repartition("cell").mapInArrow(_settle(cells, shards, firsts, seed), shape(shard="integer", slot="long"))
+    return settled.select("document.*", "shard", "slot")
 
 
 def shard_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,9 @@ tag, role or class.
 Where a page marks its article, only the article's lines count.  Every page is
 then compared with the page nearest to it by URL path on the same host: their
 lines are aligned by longest common subsequence and the shared ones, which
-belong to the site's template, are deleted.  Copies say nothing about the
-template and are passed over for the next nearest page.
+belong to the site's template, are deleted; from a marked article only those that
+the next pages around have too.  Copies say nothing about the template and are
+passed over for the next nearest page.
 """
 
 from __future__ import annotations
@@ -21,16 +22,19 @@ from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 from os.path import commonprefix
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patronage.operators.positions import with_positions
+
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset(
     "a abbr b bdi bdo cite code data dfn em font i kbd label mark q s samp small span strong sub sup time tt u var".split()
 )
 DROPPED = frozenset(
-    "nav footer aside form script style template noscript iframe object svg canvas button select textarea head dialog".split()
+    "nav footer aside script style template noscript iframe object svg canvas button select textarea head dialog".split()
 )
 ARTICLE = frozenset(["article", "main"])
 DROPPED_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert".split())
@@ -42,21 +46,36 @@ DROPPED_NAMES = re.compile(
 )
 #: Another page is preferred when the shared lines make up more than this part of either; they may be one text then.
 COPY_SHARE = 0.8
+#: Names that tell a state of the page, such as has-sidebar or comments-open, and not what an element is.
+STATE_NAMES = re.compile(
+    r"^(?:has|no|with|without|is)[_-]|[_-](?:open|opened|closed|enabled|disabled|on|off|active|inactive)$", re.IGNORECASE
+)
+#: Why an element is dropped, from the weakest reason to the strongest.
+KEPT, BY_FORM, BY_NAME, BY_KIND = range(4)
+#: Up to which reason an element stays if it holds one of these; comments can be articles, but not the main element.
+HELD_BY = {"article": BY_FORM, "main": BY_NAME}
+#: Pages compared in one task, and how many more on either side they are compared with.
+BLOCK_PAGES, PAGES_AROUND = 2048, 128
 #: Host, path and lines.
 Page = tuple[str, str, list[str]]
 
 
+def names_template(name: str) -> bool:
+    """Whether a class or id names an element that is never article text."""
+    return DROPPED_NAMES.search(name) is not None and STATE_NAMES.search(name) is None
+
+
 class PageLines(HTMLParser):
     """Collects (line, inside an article) for each block of text."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, bool]] = []
-        self._open: list[tuple[str, bool, bool]] = []  # tag, dropped, in an article
+        self._open: list[tuple[str, int, bool]] = []  # tag, why it is dropped, in an article
         self._text: list[str] = []
 
-    def _state(self) -> tuple[bool, bool]:
-        return self._open[-1][1:] if self._open else (False, False)
+    def _state(self) -> tuple[int, bool]:
+        return self._open[-1][1:] if self._open else (KEPT, False)
 
     def end_line(self) -> None:
         line = " ".join("".join(self._text).split())
@@ -85,15 +104,20 @@ class PageLines(HTMLParser):
             return
         dropped, article = self._state()
         named = dict(attrs)
-        names = f"{named.get('class') or ''} {named.get('id') or ''}"
-        dropped = (
-            dropped
-            or tag in DROPPED
+        names = f"{named.get('class') or ''} {named.get('id') or ''}".split()
+        if dropped <= HELD_BY.get(tag, KEPT):  # what holds the article is no form or sidebar
+            dropped = KEPT
+        if (
+            tag in DROPPED
             or (tag == "header" and not article)
             or "hidden" in named
             or named.get("role") in DROPPED_ROLES
-            or (tag not in ("html", "body") and DROPPED_NAMES.search(names) is not None)
-        )
+        ):
+            dropped = BY_KIND
+        elif tag not in ("html", "body", "main") and any(map(names_template, names)):
+            dropped = max(dropped, BY_NAME)
+        elif tag == "form":
+            dropped = max(dropped, BY_FORM)
         self._open.append((tag, dropped, article or tag in ARTICLE))
 
     def handle_endtag(self, tag: str) -> None:
@@ -106,14 +130,14 @@ class PageLines(HTMLParser):
             self._text.append(data)
 
 
-def page_lines(html: str | None) -> list[str]:
-    """The page's lines that may be main text: those of its marked articles, or all if there are none."""
+def page_lines(html: str | None) -> tuple[list[str], bool]:
+    """The page's lines that may be main text, and whether they are those of marked articles; if there are none, all."""
     parser = PageLines()
     parser.feed(html or "")
     parser.close()
     parser.end_line()
     inside = [line for line, article in parser.lines if article]
-    return inside or [line for line, _ in parser.lines]
+    return inside or [line for line, _ in parser.lines], bool(inside)
 
 
 def shared_lines(page: list[str], other: list[str]) -> set[int]:
@@ -139,14 +163,19 @@ def shared_lines(page: list[str], other: list[str]) -> set[int]:
     return found
 
 
-def without_template(page: list[str], others: list[list[str]]) -> list[str]:
+def without_template(page: list[str], others: list[list[str]], marked: bool = False) -> list[str]:
     """The page's lines less those shared with the first of the others that has any in common.
 
-    One that shares nearly everything is used only if no other does better.
+    One that shares nearly everything is used only if no other does better.  From
+    a marked article only lines go that all the others have, two unlike ones at
+    least: some articles may share a sentence.
     """
     found = None
     for other in others:
         shared = shared_lines(page, other)
+        if marked and shared:
+            enough = any(is_unlike(set(other), set(lines)) for lines in others)
+            shared = {i for i in shared if enough and all(page[i] in lines for lines in others)}
         common = sum(len(page[i]) for i in shared)
         if common:
             own = [line for i, line in enumerate(page) if i not in shared]
@@ -162,6 +191,12 @@ def same_text(own: set[str], other: set[str]) -> bool:
     return 2 * len(words & others) > len(words | others)
 
 
+def is_unlike(mine: set[str], theirs: set[str]) -> bool:
+    """Whether two pages have different texts, going by the lines in which they differ."""
+    own, other = mine - theirs, theirs - mine
+    return own == mine or bool(own and other and not same_text(own, other))
+
+
 def nearest_unlike(pages: list[Page], order: Iterable[int]) -> list[int]:
     """For each page, the last one of its host before it in this order that is not a copy of it; -1 if none.
 
@@ -178,56 +213,41 @@ def nearest_unlike(pages: list[Page], order: Iterable[int]) -> list[int]:
         at, inside, mine = latest, False, set(lines)
         while at >= 0 and pages[at][0] == host:
             theirs = set(pages[at][2])
-            own, other = mine - theirs, theirs - mine
-            unlike = own == mine or (own and other and not same_text(own, other))
-            if unlike or (inside and not own):
+            inner = mine <= theirs
+            if is_unlike(mine, theirs) or (inside and inner):
                 found[i] = at
                 break
-            at, inside = found[at], not own
+            at, inside = found[at], inner
         latest = i
     return found
 
 
-def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Task: text of pages that arrive ordered by host and path.
-
-    Pages are compared with earlier ones of any batch and later ones of their
-    own.  Those without a page to compare with wait for the next batch while it
-    may bring more of their host.
-    """
-
-    def texts(rows: pa.RecordBatch, found: list[list[str]]) -> pa.RecordBatch:
-        return rows.append_column("text", pa.array(["\n\n".join(lines) for lines in found], pa.string()))
-
-    earlier: list[Page] = []
-    waiting: list[Page] = []
-    held: pa.RecordBatch | None = None
+def _read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Task: the lines of every page in place of its html, and whether it marks its article."""
     for batch in batches:
-        if not batch.num_rows:
-            continue
-        hosts, paths = batch.column("host").to_pylist(), batch.column("path").to_pylist()
         read = [page_lines(html.as_py()) for html in batch.column("html")]
-        rows = batch.drop_columns(["host", "path", "html"])
-        rows = rows if held is None else pa.concat_batches([held, rows])
-        first, pages = len(earlier), [*earlier, *waiting, *zip(hosts, paths, read, strict=True)]
-        before = nearest_unlike(pages, range(len(pages)))
-        after = nearest_unlike(pages, range(len(pages) - 1, -1, -1))
-        done, alone, found = [], [], []
-        for i in range(first, len(pages)):
-            host, path, lines = pages[i]
-            near = [pages[k] for k in (before[i], after[i]) if k >= 0]
-            if lines and not near and host == hosts[-1]:
-                alone.append(i)
-                continue
-            near.sort(key=lambda page: -len(commonprefix([path, page[1]])))
-            done.append(i - first)
-            found.append(without_template(lines, [page[2] for page in near]))
-        yield texts(rows.take(pa.array(done, pa.int64())), found)
-        held, waiting = rows.take(pa.array([i - first for i in alone], pa.int64())), [pages[i] for i in alone]
-        latest = max((i for i, page in enumerate(pages) if page[2]), default=-1)
-        earlier = [pages[k] for k in sorted({latest, *before[latest:][:1]} - {-1, *alone})]
-    if held is not None:
-        yield texts(held, [lines for _, _, lines in waiting])
+        rows = batch.drop_columns(["html"])
+        rows = rows.append_column("lines", pa.array([lines for lines, _ in read], pa.list_(pa.string())))
+        yield rows.append_column("marked", pa.array([marked for _, marked in read], pa.bool_()))
+
+
+def _extract(rows: pa.Table) -> pa.Table:
+    """Task: text of the pages of one block, which comes with the nearest pages of the blocks around it."""
+    rows = rows.sort_by("_pos")
+    names = ("host", "path", "lines")
+    pages: list[Page] = list(zip(*(rows.column(name).to_pylist() for name in names), strict=True))
+    before = nearest_unlike(pages, range(len(pages)))
+    after = nearest_unlike(pages, range(len(pages) - 1, -1, -1))
+    marked, own = rows.column("marked").to_pylist(), np.flatnonzero(rows.column("own").to_numpy())
+    texts = []
+    for i in own:
+        _, path, lines = pages[i]
+        near = [k for k in (before[i], after[i]) if k >= 0]
+        further = {found[k] for found, k in ((before, before[i]), (after, after[i])) if k >= 0} - {-1, *near}
+        near += [k for k in sorted(further) if is_unlike(set(lines), set(pages[k][2]))]
+        near.sort(key=lambda k: -len(commonprefix([path, pages[k][1]])))
+        texts.append("\n\n".join(without_template(lines, [pages[k][2] for k in near], marked[i])))
+    return rows.take(pa.array(own)).select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
 
 def url_part(url: Column, pattern: str) -> Column:
@@ -239,13 +259,27 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     A null or empty page gives an empty text.  Pages with a null URL count as
     one host.  Other columns are left out; repeated rows each give a row.
-    Ordering by ranges splits large hosts over tasks.
+
+    Pages are numbered by host and path and compared in blocks of consecutive
+    numbers, so hosts of any size are divided and the text depends on the pages
+    alone, not on how they are stored.
     """
     host = F.lower(url_part(F.col("url"), r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*)"))
     path = url_part(F.col("url"), r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://[^/?#]*)?([^?#]*)")
-    placed = pages.select("page_id", "url", "html", host.alias("host"), path.alias("path"))
-    ordered = placed.repartitionByRange("host", "path", "page_id").sortWithinPartitions("host", "path", "page_id")
-    return ordered.mapInArrow(_extract, "page_id bigint, url string, text string")
+    key = ["host", "path", "digest"]
+    digest = F.xxhash64("page_id", "url", "html").alias("digest")
+    named = pages.select("page_id", "url", "html", host.alias("host"), path.alias("path"), digest)
+    numbers = with_positions(named.select(*key).distinct(), key).select(*key, "_pos")
+    read = named.mapInArrow(
+        _read_pages, "page_id bigint, url string, host string, path string, digest bigint, lines array<string>, marked boolean"
+    )
+
+    def block(shift: int) -> Column:
+        return F.floor((F.col("_pos") + shift) / BLOCK_PAGES)
+
+    near = F.explode(F.array_distinct(F.array(block(0), block(-PAGES_AROUND), block(PAGES_AROUND)))).alias("block")
+    placed = read.join(numbers, key).select("*", near).withColumn("own", F.col("block") == block(0)).drop("digest")
+    return placed.groupBy("block").applyInArrow(_extract, "page_id bigint, url string, text string")
 
 
 def page_text_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from patronage.llm.page_text import page_text_job, shared_lines
+from patronage.llm import page_text
+from patronage.llm.page_text import extract_text, page_text_job, shared_lines
 from patronage.llm.vector_links import _index, fit_rotations, link_vectors, tables_needed
 
 NAN, INF = float("nan"), float("inf")
@@ -136,6 +137,42 @@ def test_template_inside_marked_articles(texts):
     assert texts({path: article.format(body) for path, body in bodies.items()}) == bodies
 
 
+def test_sentence_of_two_articles_stays(texts):
+    """A third page without the sentence shows that it is no template line."""
+    bodies = {f"a/{i}": " ".join(f"word{i}x{k}" for k in range(20)) for i in range(5)}
+    shared = {path: "The council meets on Monday" if path in ("a/1", "a/2") else f"Only in {path}" for path in bodies}
+    html = {path: f"<article><p>Read on</p><p>{shared[path]}</p><p>{body}</p></article>" for path, body in bodies.items()}
+    assert texts(html) == {path: f"{shared[path]}\n\n{body}" for path, body in bodies.items()}
+
+
+@pytest.mark.parametrize(
+    "html",
+    [
+        '<div class="site has-sidebar"><article>{}</article></div>',
+        '<main class="content no-sidebar">{}</main>',
+        '<article class="post comments-open">{}</article>',
+        "<form><div><article>{}</article></div></form>",
+        '<div class="sidebar-layout"><main>{}</main></div>',
+        '<div class="comments"><article>First!</article></div><article>{}</article>',
+        '<article>{}<form>Your name</form><div class="related-posts">More</div></article>',
+    ],
+)
+def test_elements_around_articles(texts, html):
+    """Forms, and classes that tell a state of the page, don't hide the article they hold."""
+    assert texts({"a": html.format("<p>Body of the text</p>")}) == {"a": "Body of the text"}
+
+
+def test_text_does_not_depend_on_partitions(spark, monkeypatch):
+    monkeypatch.setattr(page_text, "BLOCK_PAGES", 16)
+    monkeypatch.setattr(page_text, "PAGES_AROUND", 4)
+    bodies = [" ".join(f"word{i // 3}x{k}" for k in range(20)) for i in range(90)]
+    rows = [(i, f"http://h/{i:03}", f"<p>Menu</p><p>{body}</p><p>{body} edition {i}</p>") for i, body in enumerate(bodies)]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    found = [sorted(extract_text(pages.repartition(n)).collect()) for n in (1, 40)]
+    assert found[0] == found[1]
+    assert [row.text for row in found[0]] == [f"{body}\n\n{body} edition {i}" for i, body in enumerate(bodies)]
+
+
 def test_copies_are_passed_over(texts):
     """A run of copies, some with a changed line, is compared with the next page that is none."""
     menu, end = "".join(f"<p>Menu entry {i}</p>" for i in range(5)), "<p>All rights reserved</p>"

@@ -16,6 +16,7 @@ passed over for the next nearest page.
 from __future__ import annotations
 
 import re
+import zlib
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
@@ -223,19 +224,24 @@ def nearest_unlike(pages: list[Page], order: Iterable[int]) -> list[int]:
 
 
 def _read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Task: the lines of every page in place of its html, and whether it marks its article."""
+    """Task: the lines of every page in place of its html, and whether it marks its article.
+
+    They are packed because they are sent twice.
+    """
     for batch in batches:
         read = [page_lines(html.as_py()) for html in batch.column("html")]
         rows = batch.drop_columns(["html"])
-        rows = rows.append_column("lines", pa.array([lines for lines, _ in read], pa.list_(pa.string())))
+        packed = [zlib.compress("\n".join(lines).encode("utf-8", "replace")) for lines, _ in read]
+        rows = rows.append_column("lines", pa.array(packed, pa.binary()))
         yield rows.append_column("marked", pa.array([marked for _, marked in read], pa.bool_()))
 
 
 def _extract(rows: pa.Table) -> pa.Table:
     """Task: text of the pages of one block, which comes with the nearest pages of the blocks around it."""
     rows = rows.sort_by("_pos")
-    names = ("host", "path", "lines")
-    pages: list[Page] = list(zip(*(rows.column(name).to_pylist() for name in names), strict=True))
+    hosts, paths, packed = (rows.column(name).to_pylist() for name in ("host", "path", "lines"))
+    read = [zlib.decompress(lines).decode().split("\n") for lines in packed]
+    pages: list[Page] = [(host, path, lines if lines[0] else []) for host, path, lines in zip(hosts, paths, read, strict=True)]
     before = nearest_unlike(pages, range(len(pages)))
     after = nearest_unlike(pages, range(len(pages) - 1, -1, -1))
     marked, own = rows.column("marked").to_pylist(), np.flatnonzero(rows.column("own").to_numpy())
@@ -266,19 +272,17 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """
     host = F.lower(url_part(F.col("url"), r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*)"))
     path = url_part(F.col("url"), r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://[^/?#]*)?([^?#]*)")
-    key = ["host", "path", "digest"]
-    digest = F.xxhash64("page_id", "url", "html").alias("digest")
-    named = pages.select("page_id", "url", "html", host.alias("host"), path.alias("path"), digest)
-    numbers = with_positions(named.select(*key).distinct(), key).select(*key, "_pos")
-    read = named.mapInArrow(
-        _read_pages, "page_id bigint, url string, host string, path string, digest bigint, lines array<string>, marked boolean"
+    key = [F.xxhash64("page_id", "url", "html").alias("a"), F.xxhash64(F.lit(1), "page_id", "url", "html").alias("b")]
+    numbers = with_positions(pages.select(host.alias("host"), path.alias("path"), *key).distinct(), ["host", "path", "a", "b"])
+    read = pages.select("page_id", "url", "html", *key).mapInArrow(
+        _read_pages, "page_id bigint, url string, a bigint, b bigint, lines binary, marked boolean"
     )
 
     def block(shift: int) -> Column:
         return F.floor((F.col("_pos") + shift) / BLOCK_PAGES)
 
     near = F.explode(F.array_distinct(F.array(block(0), block(-PAGES_AROUND), block(PAGES_AROUND)))).alias("block")
-    placed = read.join(numbers, key).select("*", near).withColumn("own", F.col("block") == block(0)).drop("digest")
+    placed = read.join(numbers.drop("_n"), ["a", "b"]).select("*", near).withColumn("own", F.col("block") == block(0)).drop("a", "b")
     return placed.groupBy("block").applyInArrow(_extract, "page_id bigint, url string, text string")
 
 

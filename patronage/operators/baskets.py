@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from patronage.operators.cleaning import lifetime_lines
 from patronage.session import checkpoint_root
@@ -86,6 +92,45 @@ def product_affinity(lines: DataFrame, one_in: int = ONE_IN) -> DataFrame:
     )
 
 
+def _best_partners(ranked, count: int):
+    """Task: the first ``count`` pairs of each customer that lead to different products they don't own."""
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = ranked.value
+        codes = pc.unique(pa.chunked_array([*pairs["stock_code"].chunks, *pairs["other_stock_code"].chunks], pa.string()))
+        product, partner = (pc.index_in(pairs[name], codes).to_numpy() for name in ("stock_code", "other_stock_code"))
+        by_product = np.argsort(product, kind="stable")
+        starts = np.searchsorted(product[by_product], np.arange(len(codes) + 1))
+        owned = np.zeros(len(codes), bool)
+        for batch in batches:
+            lists, customers, ranks, places = batch.column("owned"), [], [], []
+            known = pc.index_in(lists.flatten(), codes).fill_null(-1).to_numpy(zero_copy_only=False)
+            ends = np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False))
+            for row, items in enumerate(np.split(known, ends[:-1])):
+                items = items[items >= 0]
+                if not len(items):
+                    continue
+                owned[items] = True
+                found = np.concatenate([by_product[starts[i] : min(starts[i + 1], starts[i] + len(items) + count)] for i in items])
+                best: dict[int, int] = {}
+                for place in np.sort(found[~owned[partner[found]]]):
+                    best.setdefault(partner[place], place)
+                    if len(best) == count:
+                        break
+                owned[items] = False
+                customers += [row] * len(best)
+                ranks += range(1, len(best) + 1)
+                places += best.values()
+            chosen = pairs.take(pa.array(places, pa.int64())).combine_chunks()
+            columns = [chosen[name].combine_chunks() for name in ("other_stock_code", "confidence", "stock_code")]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("customer_id").take(pa.array(customers, pa.int64())), pa.array(ranks, pa.int32()), *columns],
+                ["customer_id", "rank", "stock_code", "score", "because_of"],
+            )
+
+    return choose
+
+
 def recommend(bought: DataFrame, pairs: DataFrame, count: int = 5) -> DataFrame:
     """Up to ``count`` products per customer that sell together with what they bought.
 
@@ -93,35 +138,22 @@ def recommend(bought: DataFrame, pairs: DataFrame, count: int = 5) -> DataFrame:
     product scores its highest confidence among those the customer bought; ``because_of`` is the
     product that gives it.  Ties go by ascending code, and products once bought are left out.
 
-    Of a product's partners, best first, only as many can be recommended as the customer owns
-    products, plus ``count``: if more came before one, ``count`` of them would be new and better.
+    Every task gets the pairs, best first: there are only so many that one in a thousand invoices
+    can hold, however many lines there are.  So a customer's candidates, which grow with the square
+    of what they own, never leave the task.  Of a product's partners, only as many can be recommended
+    as the customer owns products, plus ``count``: if more came before one, ``count`` of them would
+    be new and better.
     """
-    owned = bought.select("customer_id", "stock_code").distinct()
-    partner = F.struct((-F.col("confidence")).alias("score"), F.col("other_stock_code").alias("code"))
-    partners = pairs.groupBy("stock_code").agg(F.sort_array(F.collect_list(partner)).alias("partners"))
-    sizes = owned.groupBy("customer_id").agg(F.count("*").cast("int").alias("n_owned"))
-    proposed = (
-        owned.join(sizes, "customer_id")
-        .join(partners, "stock_code")
-        .withColumn("partner", F.explode(F.slice("partners", F.lit(1), F.col("n_owned") + count)))
-        .select(
-            "customer_id",
-            F.col("partner.code").alias("stock_code"),
-            F.struct("partner.score", F.col("stock_code").alias("because_of")).alias("reason"),
-            F.lit(False).alias("owned"),
-        )
-    )
-    known = owned.select(
-        "customer_id", "stock_code", F.lit(None).cast(proposed.schema["reason"].dataType).alias("reason"), F.lit(True).alias("owned")
-    )
-    best = (
-        proposed.unionByName(known)
-        .groupBy("customer_id", "stock_code")
-        .agg(F.min("reason").alias("reason"), F.max("owned").alias("owned"))
-        .filter("NOT owned")
-    )
-    order = Window.partitionBy("customer_id").orderBy("reason.score", "stock_code")
-    ranked = best.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= count)
-    return ranked.select(
-        "customer_id", "rank", "stock_code", (-F.col("reason.score")).alias("score"), F.col("reason.because_of").alias("because_of")
+    ranked = pairs.select("stock_code", "other_stock_code", "confidence").toArrow()
+    ranked = ranked.sort_by([("confidence", "descending"), ("other_stock_code", "ascending"), ("stock_code", "ascending")])
+    owned = bought.filter("customer_id IS NOT NULL").groupBy("customer_id").agg(F.collect_set("stock_code").alias("owned"))
+    schema = T.StructType(
+        [
+            owned.schema["customer_id"],
+            T.StructField("rank", T.IntegerType()),
+            T.StructField("stock_code", T.StringType()),
+            T.StructField("score", T.DoubleType()),
+            T.StructField("because_of", T.StringType()),
+        ]
     )
+    return owned.mapInArrow(_best_partners(bought.sparkSession.sparkContext.broadcast(ranked), count), schema)

@@ -97,6 +97,15 @@ def test_recommendations_are_new_to_the_customer(lines):
     assert got == expected and any(row[0] == 9 for row in got)
 
 
+def test_only_bought_products_are_shuffled_for_recommendations(spark):
+    bought = spark.createDataFrame([(1, "1"), (1, "2"), (2, "9"), (None, "1")], "customer_id bigint, stock_code string")
+    pairs = spark.createDataFrame([("1", "3", 0.5), ("2", "3", 0.5), ("1", "2", 0.9)], "stock_code string, other_stock_code string, confidence double")
+    found = baskets.recommend(bought, pairs)
+    assert [tuple(row) for row in found.collect()] == [(1, 1, "3", 0.5, "1")]
+    plan = found._jdf.queryExecution().sparkPlan().toString() + found._jdf.queryExecution().executedPlan().initialPlan().toString()
+    assert plan.count("Exchange") == 1
+
+
 def test_cohorts_show_months_without_buyers(lines):
     rows = [line("1", "1", 1, 0, 5.0), line("2", "1", 2, 70, 5.0), line("3", "1", 1, 40, 1.0, customer=2), line("C4", "1", 1, 300)]
     got = sorted(tuple(row) for row in cohorts.cohort_retention(lines(rows)).collect())

@@ -105,6 +105,12 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(hsrc, hdst))
 
 
+def set_time(spark: SparkSession, path: str, millis: int) -> None:
+    """Set when a file was last modified, in milliseconds since 1970."""
+    fs, hpath = _fs_path(spark, path)
+    fs.setTimes(hpath, millis, -1)
+
+
 def delete_own(spark: SparkSession, path: str) -> None:
     """Delete a folder this library created earlier in the same run."""
     fs, hpath = _fs_path(spark, path)

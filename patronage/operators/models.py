@@ -9,7 +9,8 @@ the parameters picks the next candidates.  The same aggregation also returns
 the gradient at points a tiny offset away from the larger line-search
 candidates, so the Hessian at the accepted point comes from differences of
 analytic gradients without another pass over the data: a fit takes a handful
-of Spark jobs instead of the twenty-odd of a quasi-Newton search.  Many
+of Spark jobs instead of the twenty-odd of a quasi-Newton search.  Shorter
+steps are only evaluated for fits that refuse the full one.  Many
 independent fits (one per country, one per bootstrap replicate) run side by
 side: each aggregation is grouped by fit, and every fit keeps its own search
 state.
@@ -265,12 +266,20 @@ def _bfgs_update(h: np.ndarray | None, sk: np.ndarray, yk: np.ndarray) -> np.nda
     return h + np.outer(yk, yk) / sy - np.outer(hs, hs) / shs
 
 
-def _search(data: DataFrame, model: _Model, keys: Sequence, start: Sequence[float] | None = None) -> dict[object, _Search]:
-    """Newton search over log-parameters for every fit key at once, one Spark job per step."""
+def _descends(s: _Search, result: tuple, step: float) -> bool:
+    """Whether a trial at ``step`` along the Newton direction lowers the objective enough."""
+    return result[1] is not None and result[0] <= s.f + 1e-4 * step * float(s.trials[0] @ s.g)
+
+
+def _search(data: DataFrame, model: _Model, keys: Sequence, start: dict | None = None) -> dict[object, _Search]:
+    """Newton search over log-parameters for every fit key at once, one or two Spark jobs per step.
+
+    ``start`` has the parameters to start from by key.  The full step is nearly always taken, so
+    it is tried alone; a second job tries the shorter steps of those fits that refuse it.
+    """
     n = len(model.names)
-    phi0 = np.log(np.asarray(start if start is not None else [START] * n, dtype="float64"))
-    state = {key: _Search(phi=phi0.copy()) for key in keys}
-    first = _evaluate(data, model, {key: [phi0, *_probes(phi0)] for key in keys})
+    state = {key: _Search(phi=np.log(np.asarray(start[key] if start else [START] * n, dtype="float64"))) for key in keys}
+    first = _evaluate(data, model, {key: [s.phi, *_probes(s.phi)] for key, s in state.items()})
     for key, s in state.items():
         res = first[key]
         if res[0] is None or res[0][1] is None:
@@ -287,18 +296,25 @@ def _search(data: DataFrame, model: _Model, keys: Sequence, start: Sequence[floa
             s = state[key]
             d = _newton_direction(s.h, s.g)
             points = [s.phi + step * d for step in _STEPS]
-            trials[key] = points + [p for point in points[:_PROBED] for p in _probes(point)]
+            trials[key] = [points[0], *_probes(points[0])]
             s.trials = (d, points)
-        results = _evaluate(data, model, trials)
+        full = _evaluate(data, model, trials)
+        shorter = {}
+        for key in active:
+            if full[key][0] is None or not _descends(state[key], full[key][0], _STEPS[0]):
+                points = state[key].trials[1]
+                shorter[key] = points[1:] + [p for point in points[1:_PROBED] for p in _probes(point)]
+        shorter = _evaluate(data, model, shorter) if shorter else {}
+        untried = [None] * (len(_STEPS) - 1)
         for key in active:
             s = state[key]
             s.iterations += 1
-            d, points = s.trials
-            res = results[key]
-            slope = float(d @ s.g)
+            points = s.trials[1]
+            more = shorter.get(key, untried)
+            res = [full[key][0], *more[: len(untried)], *full[key][1:], *more[len(untried) :]]
             chosen = None
             for i, step in enumerate(_STEPS):
-                if res[i] is not None and res[i][1] is not None and res[i][0] <= s.f + 1e-4 * step * slope:
+                if res[i] is not None and _descends(s, res[i], step):
                     chosen = i
                     break
             gmax = float(np.max(np.abs(s.g)))
@@ -392,17 +408,20 @@ def fit_purchase_models(
     *,
     penalty: float = PURCHASE_PENALTY,
     weight: str | None = None,
+    start: dict | None = None,
 ) -> list[dict]:
     """Fit BG/NBD per ``by`` group (one fit when empty).  Returns one dict per fit with the
     group key values, ``r``, ``alpha``, ``a``, ``b``, ``objective`` (scaled time),
-    ``converged`` and ``reason``; parameters are None for fits that failed."""
+    ``converged`` and ``reason``; parameters are None for fits that failed.  ``start`` names
+    parameters to start all fits from, such as those of a fit over all groups."""
     spark = summary.sparkSession
     checkpoint_root(spark)
     data = purchase_model_data(summary, by, weight).checkpoint(eager=True)
     keys_df = data.select("_fit", "_scale").distinct()
     scales = {r["_fit"]: r["_scale"] for r in keys_df.collect()}
     model = _Model(PURCHASE_MODEL, ["x", "t_x", "T"], _bgnbd_stages, penalty, _bgnbd_param_terms)
-    state = _search(data, model, list(scales))
+    near = {key: [start["r"], start["alpha"] / scale, start["a"], start["b"]] for key, scale in scales.items()} if start else None
+    state = _search(data, model, list(scales), near)
     out = []
     for key, s in state.items():
         theta = np.exp(s.phi)
@@ -421,6 +440,7 @@ def fit_spend_models(
     *,
     penalty: float = SPEND_PENALTY,
     weight: str | None = None,
+    start: dict | None = None,
 ) -> list[dict]:
     """Fit Gamma-Gamma per ``by`` group; same layout as :func:`fit_purchase_models`
     with ``p``, ``q``, ``gamma``."""
@@ -432,7 +452,8 @@ def fit_spend_models(
     data = spend_model_data(summary, by, weight).checkpoint(eager=True)
     keys = [r["_fit"] for r in data.select("_fit").distinct().collect()]
     model = _Model(SPEND_MODEL, ["x", "m"], _gamma_gamma_stages, penalty, _gamma_gamma_param_terms)
-    state = _search(data, model, keys)
+    near = {key: [start[name] for name in SPEND_MODEL] for key in keys} if start else None
+    state = _search(data, model, keys, near)
     out = []
     for key, s in state.items():
         theta = np.exp(s.phi)

@@ -109,3 +109,13 @@ def test_grouped_fits_match_single_fits(spark, uk_summary):
     for fit in fits:
         assert fit["p"] == pytest.approx(single["p"], rel=1e-5)
         assert fit["q"] == pytest.approx(single["q"], rel=1e-5)
+
+
+def test_a_near_start_leads_to_the_same_fit_in_fewer_steps(uk_summary):
+    for fit in (models.fit_purchase_models, models.fit_spend_models):
+        (cold,) = fit(uk_summary)
+        (near,) = fit(uk_summary, start=cold)
+        assert near["iterations"] < cold["iterations"]
+        for name, value in cold.items():
+            if isinstance(value, float):
+                assert math.isclose(near[name], value, rel_tol=1e-6)

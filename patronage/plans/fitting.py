@@ -137,7 +137,7 @@ def bootstrap_intervals(
     """Percentile intervals of every model parameter from refits on Poisson-resampled customers.
 
     Each customer gets an independent Poisson(1) weight in every replicate; all replicate
-    fits run side by side in one optimiser loop.
+    fits run side by side in one optimiser loop, starting from the fit over all customers.
     """
     spark = summary.sparkSession
     checkpoint_root(spark)
@@ -147,9 +147,8 @@ def bootstrap_intervals(
     reps = summary.withColumn("replicate", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))))
     reps = reps.withColumn("_weight", poisson_weight(F.col("customer_id"), F.col("replicate"), seed))
     reps = reps.filter(F.col("_weight") > 0)
-    fits = models.fit_purchase_models(reps, ["replicate"], weight="_weight") + models.fit_spend_models(
-        reps, ["replicate"], weight="_weight"
-    )
+    fits = models.fit_purchase_models(reps, ["replicate"], weight="_weight", start=full_p)
+    fits += models.fit_spend_models(reps, ["replicate"], weight="_weight", start=full_s)
     rows = []
     for fit in fits:
         for name in models.PURCHASE_MODEL + models.SPEND_MODEL:

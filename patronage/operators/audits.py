@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.lines import is_cancelled, is_complete, whole_hours_between
+from patronage.operators.key_filter import mark_possible
+from patronage.session import checkpoint_root
 from patronage.sources.tables import SOURCE_COLUMNS
 
 TARGET_COUNTRY = "United Kingdom"
@@ -44,8 +46,14 @@ def validation_report(lines: DataFrame, country: str = TARGET_COUNTRY) -> DataFr
 
 def duplicate_lines(lines: DataFrame) -> DataFrame:
     """Groups of rows equal in the eight source fields (nulls equal, NaN equal) that occur more
-    than once, with how often and over how many distinct load times they arrived."""
-    grouped = lines.groupBy(*SOURCE_COLUMNS).agg(
+    than once, with how often and over how many distinct load times they arrived.
+
+    Hashes of the rows are counted first, so that only rows whose hash repeats are shuffled whole."""
+    checkpoint_root(lines.sparkSession)
+    hashed = lines.withColumn("_hash", F.xxhash64(*SOURCE_COLUMNS))
+    repeated = hashed.groupBy("_hash").count().filter("count > 1").select("_hash").checkpoint()
+    likely = mark_possible(hashed, ["_hash"], repeated, "_likely").filter("_likely")
+    grouped = likely.groupBy(*SOURCE_COLUMNS).agg(
         F.count(F.lit(1)).alias("copies"),
         F.count_distinct("loaded_at").alias("distinct_loads"),
         F.min("loaded_at").alias("first_loaded_at"),

@@ -8,6 +8,7 @@ the session runs in local mode, as in tests.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import tempfile
 import uuid
@@ -46,9 +47,14 @@ def table_dir(spark: SparkSession, source: str, name: str) -> str:
     return f"{checkpoint_root(spark)}/patronage/tables/{hashlib.sha256(source.encode()).hexdigest()[:16]}/{name}"
 
 
+@functools.lru_cache(maxsize=1)
+def _path_class(jvm):
+    """Hadoop's ``Path``, found once: finding it takes far longer than most calls for a file."""
+    return jvm.org.apache.hadoop.fs.Path
+
+
 def _fs_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath = _path_class(spark.sparkContext._jvm)(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs, hpath
 
@@ -79,6 +85,12 @@ def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[str]:
     return sorted(out)
 
 
+def glob_files(spark: SparkSession, pattern: str) -> list[str]:
+    """Full paths of the entries that match a Hadoop glob pattern, found in one call however many folders it spans."""
+    fs, hpath = _fs_path(spark, pattern)
+    return sorted(status.getPath().toString() for status in fs.globStatus(hpath) or [])
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file (markers, reports) through the Hadoop file system."""
     fs, hpath = _fs_path(spark, path)

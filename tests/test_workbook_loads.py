@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from patronage.plans.ingest import line_table_load_job, load_line_table, workbook_ingest_job
+from patronage.session import glob_files
 from patronage.sources.tables import INVOICE_LINE_SCHEMA, SHEET_ROWS_SCHEMA, SchemaMismatch
 from patronage.sources.workbook import accepted_lines, parse_rows, read_sheets, rejected_rows, store_sheets
 from patronage.streaming.workbooks import ingest_uploads, upload_stream
@@ -75,3 +76,12 @@ def test_line_table_keeps_every_row_and_checks_types(spark, tmp_path):
         assert sorted((r.price or 0, r.invoice_month) for r in got) == [(0, dt.date(2023, 5, 1))] + [(2.0, dt.date(2023, 5, 1))] * 2
     with pytest.raises(SchemaMismatch):
         load_line_table(lines.withColumn("quantity", lines.price), str(tmp_path / "other"))
+
+
+def test_files_of_many_folders_are_found_together(spark, tmp_path):
+    for name in ("upload=b", "upload=a", "other"):
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "rows.parquet").touch()
+    found = glob_files(spark, f"{tmp_path}/upload=*/*.parquet")
+    assert [path.split("/")[-2] for path in found] == ["upload=a", "upload=b"]
+    assert glob_files(spark, f"{tmp_path}/missing/*") == []

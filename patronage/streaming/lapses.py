@@ -26,7 +26,10 @@ from patronage.functions.lines import is_cancelled, is_complete, micros_between,
 
 GAP = dt.timedelta(days=90)
 CHANGES = "customer_id bigint, last_purchase_at bigint, returned_at bigint, withdrawn boolean, version bigint"
-STATE = "starts array<bigint>, ends array<bigint>, reported boolean, version bigint"
+STATE = "customers array<bigint>, starts array<array<bigint>>, ends array<array<bigint>>, reported array<boolean>, versions array<bigint>"
+#: Groups of customers that share a state.  Calling Python costs far more than following a customer,
+#: so calls must not grow with customers.  A checkpoint only fits the number it was made with.
+GROUPS = 1024
 
 
 def add_purchase(starts: list[int], ends: list[int], at: int, gap: int) -> None:
@@ -49,24 +52,34 @@ def lapses(starts: list[int], ends: list[int], last_too: bool) -> dict[int, int
 
 
 def _follow(gap: int):
-    """Per customer: the reports that new purchases or the timer change."""
+    """Per group of customers: the reports that new purchases or the timer change."""
 
-    def follow(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        starts, ends, reported, version = state.get if state.exists else ([], [], False, 0)
-        starts, ends = list(starts), list(ends)
-        before = lapses(starts, ends, reported)
+    def follow(_key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        known = {customer: spells for customer, *spells in zip(*state.get, strict=True)} if state.exists else {}
+        bought: dict[int, list[int]] = {}
         for batch in batches if not state.hasTimedOut else ():
-            for at in batch["at"].drop_duplicates():
-                add_purchase(starts, ends, int(at), gap)
+            purchases = batch[["customer_id", "at"]].drop_duplicates()
+            for customer, at in zip(purchases["customer_id"].tolist(), purchases["at"].tolist(), strict=True):
+                bought.setdefault(customer, []).append(at)
         clock = 1000 * state.getCurrentWatermarkMs()
-        reported = ends[-1] + gap < clock
-        after = lapses(starts, ends, reported)
-        version += 1
-        state.update((starts, ends, reported, version))
-        if not reported:
-            state.setTimeoutTimestamp((ends[-1] + gap) // 1000 + 1)
-        rows = [(key[0], p, back, False, version) for p, back in after.items() if (p, back) not in before.items()]
-        rows += [(key[0], p, None, True, version) for p in before if p not in after]
+        due = {customer for customer, (_, ends, reported, _) in known.items() if not reported and ends[-1] + gap < clock}
+        rows = []
+        for customer in due | bought.keys():
+            starts, ends, reported, version = known.get(customer, ([], [], False, 0))
+            starts, ends = list(starts), list(ends)
+            before = lapses(starts, ends, reported)
+            for at in bought.get(customer, ()):
+                add_purchase(starts, ends, at, gap)
+            reported = ends[-1] + gap < clock
+            after = lapses(starts, ends, reported)
+            version += 1
+            known[customer] = [starts, ends, reported, version]
+            rows += [(customer, p, back, False, version) for p, back in after.items() if (p, back) not in before.items()]
+            rows += [(customer, p, None, True, version) for p in before if p not in after]
+        state.update((list(known), *map(list, zip(*known.values(), strict=True))))
+        waiting = [ends[-1] for _, ends, reported, _ in known.values() if not reported]
+        if waiting:
+            state.setTimeoutTimestamp((min(waiting) + gap) // 1000 + 1)
         if rows:
             names = ["customer_id", "last_purchase_at", "returned_at", "withdrawn", "version"]
             yield pd.DataFrame(rows, columns=names).astype({"returned_at": "Int64"})
@@ -90,7 +103,8 @@ def lapse_stream(lines: DataFrame, path: str, checkpoint: str, gap: dt.timedelta
     bought = F.struct("customer_id", at.alias("at"), F.lit(None).cast("timestamp").alias("clock"))
     timed = lines.select(F.explode(F.when(purchase, F.array(tick, bought)).otherwise(F.array(tick))).alias("row")).select("row.*")
     purchases = timed.withWatermark("clock", "0 seconds").filter("clock IS NULL")
-    changes = purchases.groupBy("customer_id").applyInPandasWithState(
+    grouped = purchases.withColumn("group", F.pmod(F.xxhash64("customer_id"), F.lit(GROUPS)))
+    changes = grouped.groupBy("group").applyInPandasWithState(
         _follow(gap // dt.timedelta(microseconds=1)), CHANGES, STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
     return (

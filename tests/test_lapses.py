@@ -6,7 +6,7 @@ import datetime as dt
 import random
 
 from patronage.sources.tables import INVOICE_LINE_SCHEMA
-from patronage.streaming.lapses import add_purchase, current_lapses, lapse_stream, lapses
+from patronage.streaming.lapses import GROUPS, add_purchase, current_lapses, lapse_stream, lapses
 from patronage.streaming.lines import line_stream
 
 START = dt.datetime(2023, 1, 1)
@@ -47,3 +47,14 @@ def test_reports_are_made_once_and_withdrawn(spark, tmp_path):
     assert load((2, 60, 103), (1, 103, 103)) == (4, [(1, 10, returned)])
     # A file that was held up holds lines loaded long before.
     assert load((1, 60, 61)) == (5, [])
+
+
+def test_many_customers_share_a_bounded_number_of_states(spark, tmp_path):
+    lines = spark.range(3 * GROUPS).selectExpr(
+        "string(id) AS invoice", "'1' AS stock_code", "'X' AS description", "1L AS quantity", "timestamp_ntz'2023-01-01' AS invoice_date",
+        "1D AS price", "id AS customer_id", "'France' AS country", "timestamp_ntz'2023-06-01' AS loaded_at",
+    )
+    lines.coalesce(1).write.parquet(str(tmp_path / "in"))
+    lapse_stream(line_stream(spark, str(tmp_path / "in")), str(tmp_path / "out"), str(tmp_path / "state")).awaitTermination()
+    assert spark.read.format("statestore").load(str(tmp_path / "state")).count() <= GROUPS
+    assert current_lapses(spark.read.parquet(str(tmp_path / "out")), "2024-01-01 00:00:00").count() == 3 * GROUPS

@@ -66,8 +66,8 @@ def lifetime_summaries(lines: DataFrame, country: str | None, as_ofs: list[dt.da
     """The lifetime summary at each month start, over lines dated before it, with a column ``as_of``.
 
     Outlier limits differ from date to date.  They come from one histogram of values per month,
-    which every later date adds up.  One pass then caps each line at the limits of all dates and
-    sums its invoice for each of them.
+    which every later date adds up.  Lines within the limits of all dates, nearly all of them, are
+    summed once per invoice; only the others are capped and summed for each date.
     """
     checkpoint_root(lines.sparkSession)
     starts = F.array(*[F.lit(day) for day in as_ofs])
@@ -85,18 +85,23 @@ def lifetime_summaries(lines: DataFrame, country: str | None, as_ofs: list[dt.da
         return money_sum(F.when(F.col("month") < F.lit(day), capped[0] * capped[1]))
 
     known = [day for day in as_ofs if (day, "price") in limits]
-    totals = [F.struct(F.lit(day).alias("day"), capped_total(day).alias("total")) for day in known]
-    if not totals:
-        totals = [F.struct(F.lit(None).cast("date").alias("day"), F.lit(None).cast("double").alias("total"))]
-    invoices = kept.groupBy("customer_id", "invoice", "invoice_date").agg(F.array(*totals).alias("totals"))
-    at_date = invoices.select("customer_id", "invoice", "invoice_date", F.explode("totals").alias("at")).filter("at.total IS NOT NULL")
+    within = F.lit(True)
+    for name in ("quantity", "price") if known else ():
+        lower, upper = (F.array(*[limits[day, name][bound] for day in known]) for bound in (0, 1))
+        within &= F.col(name).cast("double").between(F.array_max(lower), F.array_min(upper))
+    key = ["customer_id", "invoice", "invoice_date"]
+    amount = F.col("quantity").cast("double") * F.col("price")
+    later = F.filter(F.array(*[F.lit(day) for day in known]).cast("array<date>"), lambda day: day > F.col("month"))
+    at_date = kept.filter(within).groupBy(*key, "month").agg(money_sum(amount).alias("total")).select(*key, F.explode(later).alias("day"), "total")
+    if known:
+        totals = F.array(*[F.struct(F.lit(day).alias("day"), capped_total(day).alias("total")) for day in known])
+        outside = kept.filter(~within).groupBy(*key).agg(totals.alias("totals")).select(*key, F.inline("totals"))
+        at_date = at_date.unionByName(outside.filter("total IS NOT NULL"))
     capped = at_date.select(
-        F.to_timestamp_ntz(F.col("at.day").cast("string")).alias("as_of"),
-        "customer_id",
-        "invoice",
-        "invoice_date",
+        F.to_timestamp_ntz(F.col("day").cast("string")).alias("as_of"),
+        *key,
         F.lit(1.0).alias("quantity"),
-        F.col("at.total").alias("price"),
+        F.col("total").alias("price"),
     )
     return summarise_lifetime(capped, F.col("as_of"), by=["as_of"])
 

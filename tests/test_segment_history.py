@@ -13,7 +13,7 @@ from patronage.operators import scoring
 from patronage.operators.customers import lifetime_summary
 from patronage.plans import segment_history, segment_reports
 from patronage.plans.segmentation import segment_customers
-from patronage.sources.tables import read_invoice_lines, read_model_params, read_segment_rules
+from patronage.sources.tables import INVOICE_LINE_SCHEMA, read_invoice_lines, read_model_params, read_segment_rules
 
 DAYS = [dt.datetime(2023, month, 1) for month in range(1, 6)]
 
@@ -57,6 +57,22 @@ def test_one_month_equals_the_batch_jobs(spark, small_dir, history):
         assert row.clv_6m_mean == (pytest.approx(sum(valued) / len(valued)) if valued else None)
 
 
+def test_lines_beyond_the_limits_of_some_dates_are_capped_for_each_date(spark):
+    rows = [
+        (f"{month}-{n}", "1", "X", 500 if n == 7 else 1 + n % (3 * month), dt.datetime(2023, month, 1 + n % 20), 90.0 if n == 9 else 2.5, n % 5, "France", None)
+        for month in range(1, 4)
+        for n in [*range(60), 7, 9, 12]
+    ]
+    lines = spark.createDataFrame(rows, INVOICE_LINE_SCHEMA)
+    as_ofs = [dt.date(2023, month, 1) for month in range(1, 5)]
+    got = segment_history.lifetime_summaries(lines, "France", as_ofs).collect()
+    assert {row.as_of.date() for row in got} == set(as_ofs[1:])
+    for as_of in as_ofs[1:]:
+        before = lines.filter(F.col("invoice_date") < F.lit(as_of).cast("timestamp_ntz"))
+        expected = lifetime_summary(before, f"{as_of} 00:00:00", "France").collect()
+        assert sorted(tuple(row)[1:] for row in got if row.as_of.date() == as_of) == sorted(map(tuple, expected))
+
+
 def test_many_purchases_do_not_overflow(spark):
     rows = spark.createDataFrame([(5000.0, 1.0, 90.0), (5000.0, 90.0, 90.0), (2.0, 0.0, 0.0)], "x double, t double, n double")
     params = [F.lit(value) for value in (0.5, 4.0, 0.8, 2.5)]

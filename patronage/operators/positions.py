@@ -108,11 +108,9 @@ def with_positions(
     by = list(by)
     order = list(order)
     spark = df.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = by + order
-    ranged = df.repartitionByRange(n_parts, *[F.col(k).asc_nulls_first() for k in keys]).sortWithinPartitions(
-        *[F.col(k).asc_nulls_first() for k in keys]
-    )
+    keys = [F.col(k).asc_nulls_first() for k in by + order]
+    # Without a number Spark joins small slices: a Python task costs more than numbering a few rows.
+    ranged = df.repartitionByRange(*([partitions] if partitions else []), *keys).sortWithinPartitions(*keys)
     out_schema = T.StructType(
         list(df.schema.fields)
         + [T.StructField("_part", T.IntegerType(), False), T.StructField("_local", T.LongType(), False)]

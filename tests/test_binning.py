@@ -88,3 +88,9 @@ def test_value_on_a_decile_edge_belongs_to_the_lower_bin(spark, n, value, decile
     """Of the values 0 to n - 1, the edge j/10 is (n - 1) * j / 10."""
     rows = quantile_bins(spark.range(n).withColumnRenamed("id", "v"), "v", 10)
     assert rows.filter(F.col("v") == value).first()["bin"] == decile
+
+
+def test_few_rows_are_numbered_in_one_task(spark):
+    numbered = with_positions(spark.range(0, 100, 1, 8), ["id"])
+    assert [r["_pos"] for r in numbered.orderBy("id").collect()] == list(range(100))
+    assert numbered.select(F.spark_partition_id()).distinct().count() == 1

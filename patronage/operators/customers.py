@@ -13,6 +13,8 @@ from patronage.operators.cleaning import cap_outliers, lifetime_lines, outlier_f
 
 DEFAULT_AS_OF = "2023-12-10 00:00:00"
 DEFAULT_COUNTRY = "United Kingdom"
+# What the lifetime summary reads of the lines kept for it.
+SUMMARY_COLUMNS = ["customer_id", "invoice", "invoice_date", "quantity", "price"]
 
 
 def rfm_metrics(lines: DataFrame, as_of: str | dt.datetime = DEFAULT_AS_OF, *, by: Sequence[str] = ()) -> DataFrame:
@@ -71,7 +73,11 @@ def lifetime_summary(
     and ``monetary`` (spend per invoice), after capping quantity and price at their
     outlier limits.  With ``by`` the limits and the summary are computed per group.
     """
-    kept = lifetime_lines(lines, country)
+    return summarise_kept(lifetime_lines(lines, country), as_of, by=by)
+
+
+def summarise_kept(kept: DataFrame, as_of: str | dt.datetime = DEFAULT_AS_OF, *, by: Sequence[str] = ()) -> DataFrame:
+    """The lifetime summary of lines that ``lifetime_lines`` has kept; only ``SUMMARY_COLUMNS`` are read."""
     fences = outlier_fences(kept, by=by)
     capped = cap_outliers(kept, fences, by=by)
     return summarise_lifetime(capped, as_of, by=by)

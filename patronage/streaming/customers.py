@@ -15,12 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from patronage.operators.cleaning import lifetime_lines
-from patronage.operators.customers import DEFAULT_AS_OF, DEFAULT_COUNTRY, lifetime_summary
+from patronage.operators.customers import DEFAULT_AS_OF, DEFAULT_COUNTRY, SUMMARY_COLUMNS, summarise_kept
 from patronage.operators.quantiles import CoincidingEdges
 from patronage.operators.segments import score_rfm
 from patronage.operators.upsert import CustomerMetricsStore, rfm_from_store
 from patronage.sources.published import publish_table
-from patronage.sources.tables import SOURCE_COLUMNS
 
 log = logging.getLogger(__name__)
 
@@ -69,10 +68,11 @@ def segment_count_stream(
 
 def lifetime_line_stream(stream: DataFrame, staged_path: str, checkpoint: str, country: str | None = DEFAULT_COUNTRY) -> StreamingQuery:
     """Keep the lines the lifetime summary needs (one country, complete, sold, not cancelled)
-    in a staged table, one partition per micro-batch, so a replayed batch replaces itself."""
+    in a staged table, one partition per micro-batch, so a replayed batch replaces itself.
+    Of each line only the country and the columns that the summary reads are kept."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        kept = lifetime_lines(batch, country).withColumn("batch_id", F.lit(batch_id))
+        kept = lifetime_lines(batch, country).select(*SUMMARY_COLUMNS, "country", F.lit(batch_id).alias("batch_id"))
         (
             kept.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -85,7 +85,9 @@ def lifetime_line_stream(stream: DataFrame, staged_path: str, checkpoint: str, c
 
 def lifetime_summary_from_staged(spark, staged_path: str, as_of=DEFAULT_AS_OF, country: str | None = DEFAULT_COUNTRY) -> DataFrame:
     """The lifetime summary over every staged line so far (outlier limits over all of them)."""
-    lines = spark.read.parquet(staged_path).select(*SOURCE_COLUMNS)
-    return lifetime_summary(lines, as_of, country)
+    kept = spark.read.parquet(staged_path)
+    if country is not None:
+        kept = kept.filter(F.col("country") == country)
+    return summarise_kept(kept.select(*SUMMARY_COLUMNS), as_of)
 
 

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from patronage.functions.lines import whole_days_between
 from patronage.operators.cleaning import cap_outliers, outlier_fences, scoring_lines
-from patronage.operators.customers import lifetime_summary, rfm_metrics
+from patronage.operators.customers import SUMMARY_COLUMNS, lifetime_summary, rfm_metrics
 from patronage.operators.scoring import scale_min_max
 from patronage.operators.segments import load_rules, segment_label
 from patronage.sources.tables import INVOICE_LINE_SCHEMA, SchemaMismatch, conform
+from patronage.streaming.customers import lifetime_line_stream, lifetime_summary_from_staged
+from patronage.streaming.lines import line_stream
 
 AS_OF = "2011-12-11 00:00:00"
 # Invented lines: cancellations (also with C mid-string), a null description and customer,
@@ -61,6 +63,16 @@ def test_lifetime_summary(spark, lines):
     )
 
 
+def test_streamed_lines_keep_only_what_the_summary_reads(spark, lines, tmp_path):
+    lines.repartition(3).write.parquet(f"{tmp_path}/landing")
+    staged = f"{tmp_path}/staged"
+    lifetime_line_stream(line_stream(spark, f"{tmp_path}/landing"), staged, f"{tmp_path}/checkpoint", None).awaitTermination()
+    assert set(spark.read.parquet(staged).columns) == {*SUMMARY_COLUMNS, "country", "batch_id"}
+    for country in ("UK", None):
+        got = lifetime_summary_from_staged(spark, staged, AS_OF, country).orderBy("customer_id").collect()
+        assert got and got == lifetime_summary(lines, AS_OF, country).orderBy("customer_id").collect()
+
+
 def test_cancellation_is_a_capital_c_anywhere(spark):
     df = spark.createDataFrame(
         [(inv, "A", "X", 1, dt.datetime(2020, 1, 1), 1.0, 1, "UK", dt.datetime(2020, 1, 1)) for inv in ["C1", "1C", "c1"]],
